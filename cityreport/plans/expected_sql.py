@@ -474,3 +474,16 @@ UNION ALL SELECT 'plans', count(*) FROM plans
 UNION ALL SELECT 'riders', count(*) FROM riders
 UNION ALL SELECT 'ride_payments', count(*) FROM ride_payments
 UNION ALL SELECT 'cities', count(*) FROM cities"""
+
+# --- streams: after the whole table has arrived, the batch values ------------------
+
+RIDE_DAILY_STREAM_SQL = (
+    "WITH " + _RIDE_DAILY + " SELECT day, city_id, rides, gross, bonus, minutes FROM ride_daily"
+)
+
+GATEWAY_FLOWS_STREAM_SQL = (
+    "WITH flows AS (" + GATEWAY_FLOWS_DAILY_SQL + ") "
+    "SELECT day, city_id, paytabs_sales, paytabs_refunds, stripe_sales, stripe_refunds FROM flows"
+)
+
+REGISTRATIONS_STREAM_SQL = "WITH " + _REGISTRATIONS + " SELECT day, city_id, new_users FROM registrations"
