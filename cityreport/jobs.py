@@ -250,9 +250,9 @@ def daily_distinct_riders(spark: SparkSession, source: Source, as_of: AsOf = Non
 
 
 def daily_distinct_riders_approx(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
-    """Estimated distinct riders (HyperLogLog++, 1% standard error) and exact valid rides."""
+    """Estimated distinct riders and exact valid rides per (start day, bike city)."""
     t = _t(spark, source)
-    return m.daily_distinct_riders(t.rides, t.bikes, approx_rsd=0.01)
+    return m.daily_distinct_riders_approx(t.rides, t.bikes)
 
 
 # --- fleet -------------------------------------------------------------------

@@ -482,20 +482,57 @@ def unpaid_debt_rides(rides: DataFrame, ride_payments: DataFrame, bikes: DataFra
 # --- distinct riders -------------------------------------------------------
 
 
-def daily_distinct_riders(rides: DataFrame, bikes: DataFrame, approx_rsd: float | None = None) -> DataFrame:
-    """Distinct riders and valid rides per (start day, bike city).
+def daily_distinct_riders(rides: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Distinct riders and valid rides per (start day, bike city)."""
+    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes)
+    return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
+        F.count_distinct("user_id").alias("riders"), F.count(F.lit(1)).alias("valid_rides")
+    )
+
+
+# Groups whose estimated rider count is below this are counted exactly: there a
+# single sketch collision would already be a large relative error, and the
+# exact count touches few rows.
+EXACT_RIDERS_BELOW = 250
+
+
+def daily_distinct_riders_approx(
+    rides: DataFrame, bikes: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_RIDERS_BELOW
+) -> DataFrame:
+    """Estimated distinct riders per (start day, bike city), with exact valid rides.
 
-    With ``approx_rsd`` the rider count is a HyperLogLog++ estimate with that
-    relative standard deviation (column ``riders_approx``).
+    Large groups use a HyperLogLog++ sketch with relative standard deviation
+    ``rsd``, merged map-side, so no rider list is ever shuffled for them.
+    Groups the sketch puts below ``exact_below`` riders are recounted
+    exactly from their own rides; the list of such groups is at most one row
+    per (day, city), so it is broadcast to select those rides.
     """
     r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes)
-    riders = (
-        F.count_distinct("user_id").alias("riders")
-        if approx_rsd is None
-        else F.approx_count_distinct("user_id", approx_rsd).alias("riders_approx")
+    r = r.select(epoch_day("start_epoch").alias("day"), "city_id", "user_id")
+    sketch = r.groupBy("day", "city_id").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate"), F.count(F.lit(1)).alias("valid_rides")
     )
-    return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
-        riders, F.count(F.lit(1)).alias("valid_rides")
+    small = sketch.where(F.col("estimate") < F.lit(exact_below)).select(
+        F.col("day").alias("small_day"), F.col("city_id").alias("small_city")
+    )
+    in_small = r.join(
+        F.broadcast(small),
+        r["day"].eqNullSafe(small["small_day"]) & r["city_id"].eqNullSafe(small["small_city"]),
+        "left_semi",
+    )
+    exact = in_small.groupBy(F.col("day").alias("exact_day"), F.col("city_id").alias("exact_city")).agg(
+        F.count_distinct("user_id").alias("exact")
+    )
+    joined = sketch.join(
+        exact,
+        sketch["day"].eqNullSafe(exact["exact_day"]) & sketch["city_id"].eqNullSafe(exact["exact_city"]),
+        "left",
+    )
+    return joined.select(
+        "day",
+        "city_id",
+        F.coalesce(F.col("exact"), F.col("estimate")).alias("riders_approx"),
+        "valid_rides",
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cityreport import jobs
 from cityreport.plans import expected_sql as sql
-from conftest import assert_same_rows, duck
+from rowcompare import assert_same_rows, duck
 
 CASES = {
     "ride_daily": (jobs.ride_daily, sql.RIDE_DAILY_SQL),
@@ -69,9 +71,7 @@ CASES = {
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql(spark, name, folder):
-    from conftest import data_dir
-
-    path = data_dir(folder)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     job, statement = CASES[name]
     assert_same_rows(job(spark, path), duck(path), statement)
 
