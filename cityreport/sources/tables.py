@@ -31,7 +31,7 @@ class JdbcSource:
     """Operational tables inside a relational database reached over JDBC.
 
     table_names maps our table names to the database's (for example
-    ``{"rides": "t_bike_use"}``) and column_names maps, per table, the
+    ``{"rides": "ride_log"}``) and column_names maps, per table, the
     database's column names to ours. partitioning gives, per table, the
     numeric column, bounds and partition count of a parallel read; tables
     without an entry are read in one partition.
@@ -196,3 +196,34 @@ def table_row_counts(tables: Tables) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def read_query(
+    spark: SparkSession,
+    url: str,
+    sql: str,
+    properties: dict[str, str] | None = None,
+    partition: tuple[str, int, int, int] | None = None,
+) -> DataFrame:
+    """The result of a SQL statement run inside a relational database, read over JDBC.
+
+    Without ``partition`` the statement runs once and its rows arrive in one
+    partition. With ``(column, lower, upper, count)`` the statement is
+    wrapped as a derived table and read in ``count`` parallel slices of the
+    numeric ``column``; the database then runs one range-filtered statement
+    per slice, which only gives a consistent result when the data does not
+    change during the read (a replica or an extract).
+    """
+    props = dict(properties or {})
+    if partition is None:
+        return spark.read.format("jdbc").options(url=url, query=sql, **props).load()
+    column, lower, upper, count = partition
+    return spark.read.jdbc(
+        url,
+        f"({sql}) AS q",
+        column=column,
+        lowerBound=lower,
+        upperBound=upper,
+        numPartitions=count,
+        properties=props,
+    )
