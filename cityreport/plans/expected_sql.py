@@ -185,10 +185,23 @@ aligned AS (
   LEFT JOIN activation a ON a.day = g.day AND a.city_id = g.city_id
   LEFT JOIN ride_debt dt ON dt.day = g.day AND dt.city_id = g.city_id)"""
 
-_ALL_SERIES = ",".join(
-    [_RIDE_DAILY, _RIDE_SHARE, _DAY_TOTALS, _ALLOCATIONS, _FLEET, _GATEWAYS, _REGISTRATIONS,
-     _ACTIVATION, _DEBT, _GRID, _ALIGNED]
-)
+_FLEET_FRESH = """
+fleet AS (
+  SELECT DATE '2024-06-30' AS day, city_id, count(bike_id) AS active_bikes
+  FROM bikes
+  WHERE error_status IN (0, 7) AND heartbeat_epoch >= 1719705600 AND heartbeat_epoch < 1719792000
+    AND 1719784800 - gps_epoch >= 0 AND 1719784800 - gps_epoch < 900
+  GROUP BY city_id HAVING count(bike_id) > 10)"""
+
+
+def _series(fleet: str) -> str:
+    return ",".join(
+        [_RIDE_DAILY, _RIDE_SHARE, _DAY_TOTALS, _ALLOCATIONS, fleet, _GATEWAYS, _REGISTRATIONS,
+         _ACTIVATION, _DEBT, _GRID, _ALIGNED]
+    )
+
+
+_ALL_SERIES = _series(_FLEET)
 
 
 def _z(col: str) -> str:
@@ -261,6 +274,10 @@ CITY_DAILY_REPORT_SQL = "WITH " + _RUN + "," + _ALL_SERIES + _report_select(
     "aligned", "WHERE day = DATE '2024-06-30'"
 )
 
+CITY_DAILY_REPORT_FRESH_GPS_SQL = "WITH " + _RUN + "," + _series(_FLEET_FRESH) + _report_select(
+    "aligned", "WHERE day = DATE '2024-06-30'"
+)
+
 CITY_REPORT_HISTORY_SQL = "WITH " + _RUN + "," + _ALL_SERIES + _report_select("aligned", "")
 
 CITY_DAILY_REPORT_CARRY_FORWARD_SQL = (
