@@ -311,17 +311,14 @@ def flow_rule(name: str) -> Column:
         return (status == F.lit(TRADE_SUCCESS)) & (gateway == F.lit(STRIPE))
     if name == "stripe_refunds":
         return (status == F.lit(TRADE_REFUNDED)) & (gateway == F.lit(STRIPE))
-    if name == "subscriptions":
-        return (kind == F.lit(SUBSCRIPTION_SALE)) & (status == F.lit(TRADE_SUCCESS))
     raise KeyError(name)
 
 
 def trade_flow_sums(trades: DataFrame, flows: list[str]) -> DataFrame:
     """One pass over trades: per (trade day, trade city), each flow's sum and row count.
 
-    Gateway flows sum paid_amount; the subscription flow sums amount. Trades
-    matching no flow are filtered at the scan. Each flow's ``<flow>_rows``
-    tells whether the flow had any trade there.
+    Flows sum paid_amount. Trades matching no flow are filtered at the scan.
+    Each flow's ``<flow>_rows`` tells whether the flow had any trade there.
     """
     rules = {name: flow_rule(name) for name in flows}
     any_rule = None
@@ -329,8 +326,7 @@ def trade_flow_sums(trades: DataFrame, flows: list[str]) -> DataFrame:
         any_rule = rule if any_rule is None else (any_rule | rule)
     aggs = []
     for name, rule in rules.items():
-        value = F.col("amount") if name == "subscriptions" else F.col("paid_amount")
-        aggs.append(F.sum(F.when(rule, value)).cast(TOTAL).alias(f"{name}_sum"))
+        aggs.append(F.sum(F.when(rule, F.col("paid_amount"))).cast(TOTAL).alias(f"{name}_sum"))
         aggs.append(F.count(F.when(rule, F.lit(1))).alias(f"{name}_rows"))
     return (
         trades.where(any_rule)
@@ -380,18 +376,6 @@ def gateway_flow(trades: DataFrame, name: str) -> DataFrame:
     )
 
 
-def subscription_totals_from_sums(sums: DataFrame) -> DataFrame:
-    """Company-wide subscription day totals from ``trade_flow_sums``."""
-    return (
-        sums.groupBy("day")
-        .agg(
-            F.sum("subscriptions_sum").cast(TOTAL).alias("day_total"),
-            F.sum("subscriptions_rows").alias("trades"),
-        )
-        .where(F.col("trades") > F.lit(0))
-    )
-
-
 # --- riders ----------------------------------------------------------------
 
 

@@ -125,12 +125,13 @@ def ride_series(
 def report_series(tables: Tables, clock: RunClock, config: ReportConfig) -> ReportSeries:
     """Build every series of the report from the operational tables.
 
-    Trades are read once: the four gateway flows and the subscription sales
-    come from one conditional aggregate per (day, city).
+    The four gateway flows come from one conditional aggregate over trades;
+    subscription sales have their own scan, whose filter (type 6, status 1)
+    and three columns reach the Parquet reader.
     """
     flows = list(m.GATEWAY_FLOWS)
-    sums = m.trade_flow_sums(tables.trades, flows + ["subscriptions"])
-    subscription_totals = m.subscription_totals_from_sums(sums)
+    sums = m.trade_flow_sums(tables.trades, flows)
+    subscription_totals = m.subscription_day_totals(tables.trades)
     plan_totals = m.plan_day_totals(tables.plan_purchases, tables.plans)
     return ReportSeries(
         rides=ride_series(
