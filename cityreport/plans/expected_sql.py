@@ -244,8 +244,9 @@ SELECT TIMESTAMP '2024-06-30 22:00:00' AS generated_at, day, city_id, city_name,
   coalesce(minutes, 0.0) / NULLIF(CAST({n} AS DOUBLE), 0) AS avg_ride_minutes,
   coalesce(activated_users, 0) AS activated_users,
   coalesce(activated_rides, 0) AS activated_rides,
-  ((2 * activated_users * 100 * 100 + new_users) // (2 * new_users)) / 100.0 AS activation_pct,
-  ((2 * activated_rides * 100 + activated_users) // (2 * activated_users)) / 100.0
+  CAST((2 * activated_users * 100 * 100 + new_users) // (2 * new_users) AS DOUBLE) / 100
+    AS activation_pct,
+  CAST((2 * activated_rides * 100 + activated_users) // (2 * activated_users) AS DOUBLE) / 100
     AS rides_per_activated_user
 FROM {source} {day_filter}"""
 
@@ -431,9 +432,9 @@ SELECT d.day, coalesce(c.n, 0) AS rides FROM days d LEFT JOIN counts c ON c.day
 
 BIKE_SIGNAL_TIMES_SQL = """
 SELECT bike_id, city_id,
-       to_timestamp(heartbeat_epoch) AS heartbeat_at,
+       to_timestamp(heartbeat_epoch) AT TIME ZONE 'UTC' AS heartbeat_at,
        DATE '1970-01-01' + CAST(floor(heartbeat_epoch / 86400) AS INTEGER) AS heartbeat_day,
-       to_timestamp(gps_epoch) AS gps_at,
+       to_timestamp(gps_epoch) AT TIME ZONE 'UTC' AS gps_at,
        1719784800 - heartbeat_epoch AS heartbeat_age_s,
        1719784800 - gps_epoch AS gps_age_s
 FROM bikes"""
@@ -441,7 +442,7 @@ FROM bikes"""
 # --- plain operators -------------------------------------------------------------
 
 PROJECT_ALIAS_SQL = """
-SELECT ride_id, user_id, bike_id, to_timestamp(start_epoch) AS started_at,
+SELECT ride_id, user_id, bike_id, to_timestamp(start_epoch) AT TIME ZONE 'UTC' AS started_at,
        DATE '1970-01-01' + CAST(floor(start_epoch / 86400) AS INTEGER) AS day,
        status, amount, discount, CAST(duration_s AS DOUBLE) / 60 AS minutes
 FROM rides"""

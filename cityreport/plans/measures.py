@@ -432,12 +432,27 @@ def unpaid_rides_with_city(rides: DataFrame, bikes: DataFrame) -> DataFrame:
 
 def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
     """Each unpaid ride with every payment matching its ride and user; rides
-    without one are kept once with NULL payment columns."""
+    without one are kept once with NULL payment columns.
+
+    Written as an inner join plus an anti join rather than one outer join:
+    adaptive skew handling can split either side of an inner join, so a
+    ride with a very large number of payments is spread over many tasks.
+    """
     unpaid = unpaid_rides_with_city(rides, bikes)
     pay = ride_payments.select("payment_id", "ride_id", "user_id", "created_at", "debit")
-    return unpaid.join(pay, ["ride_id", "user_id"], "left").select(
-        "ride_id", "user_id", "bike_id", "city_id", "payment_id", "created_at", "debit"
+    cols = ["ride_id", "user_id", "bike_id", "city_id", "payment_id", "created_at", "debit"]
+    matched = unpaid.join(pay, ["ride_id", "user_id"], "inner").select(*cols)
+    paid_keys = pay.select("ride_id", "user_id").distinct()
+    unmatched = unpaid.join(paid_keys, ["ride_id", "user_id"], "left_anti").select(
+        "ride_id",
+        "user_id",
+        "bike_id",
+        "city_id",
+        F.lit(None).cast("bigint").alias("payment_id"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+        F.lit(None).cast("decimal(18,2)").alias("debit"),
     )
+    return matched.unionByName(unmatched)
 
 
 def ride_debt(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
