@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityreport.sources.schemas import FIGURE
+FIGURE_SQL = "decimal(38,6)"
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +19,7 @@ def zero_if_null(c: Column | str) -> Column:
 
 def figure(c: Column | str) -> Column:
     """A money figure as decimal(38,6), zero when absent."""
-    return F.coalesce(_col(c).cast(FIGURE), F.lit(0).cast(FIGURE))
+    return F.coalesce(_col(c).cast(FIGURE_SQL), F.lit(0))
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

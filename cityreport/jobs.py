@@ -124,17 +124,17 @@ def join_left_multiway(spark: SparkSession, source: Source, as_of: AsOf = None)
 
 def revenue_daily(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Daily revenue figures per city on the full grid."""
-    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), r.revenue_daily_columns())
+    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), list(r.revenue_daily_columns().values()))
 
 
 def revenue_cumulative(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Cumulative revenue per city on the full grid."""
-    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), r.revenue_cumulative_columns())
+    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), list(r.revenue_cumulative_columns().values()))
 
 
 def gateway_net(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """PayTabs and Stripe takings net of refunds on the full grid."""
-    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), r.gateway_net_columns())
+    return r.grid_figures(spark, _t(spark, source), RunClock.of(as_of), list(r.gateway_net_columns().values()))
 
 
 def unit_economics(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:

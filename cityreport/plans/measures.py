@@ -297,21 +297,22 @@ GATEWAY_FLOWS: dict[str, tuple[str, str]] = {
 }
 
 
+def _in(values: tuple[int, ...]) -> str:
+    return ", ".join(str(v) for v in values)
+
+
+# Each gateway flow's trades, as a predicate on trades.
+FLOW_RULES: dict[str, str] = {
+    "paytabs_sales": f"status = {TRADE_SUCCESS} AND gateway = {PAYTABS}"
+    f" AND trade_type IN ({_in(PAYTABS_SALE_TYPES)})",
+    "paytabs_refunds": f"status = {TRADE_REFUNDED} AND gateway = {PAYTABS}",
+    "stripe_sales": f"status = {TRADE_SUCCESS} AND gateway = {STRIPE}",
+    "stripe_refunds": f"status = {TRADE_REFUNDED} AND gateway = {STRIPE}",
+}
+
+
 def flow_rule(name: str) -> Column:
-    status, gateway, kind = F.col("status"), F.col("gateway"), F.col("trade_type")
-    if name == "paytabs_sales":
-        return (
-            (status == F.lit(TRADE_SUCCESS))
-            & (gateway == F.lit(PAYTABS))
-            & kind.isin(*PAYTABS_SALE_TYPES)
-        )
-    if name == "paytabs_refunds":
-        return (status == F.lit(TRADE_REFUNDED)) & (gateway == F.lit(PAYTABS))
-    if name == "stripe_sales":
-        return (status == F.lit(TRADE_SUCCESS)) & (gateway == F.lit(STRIPE))
-    if name == "stripe_refunds":
-        return (status == F.lit(TRADE_REFUNDED)) & (gateway == F.lit(STRIPE))
-    raise KeyError(name)
+    return F.expr(FLOW_RULES[name])
 
 
 def trade_flow_sums(trades: DataFrame, flows: list[str]) -> DataFrame:
@@ -335,14 +336,14 @@ def trade_flow_sums(trades: DataFrame, flows: list[str]) -> DataFrame:
     )
 
 
-def _flow_columns(name: str) -> list[Column]:
+def _flow_columns(name: str, window: Window) -> list[Column]:
     """The flow's daily value and running total, NULL where the flow has no row."""
     present = F.col(f"{name}_rows") > F.lit(0)
     _, mode = GATEWAY_FLOWS[name]
     raw = F.col(f"{name}_sum")
-    day_value = F.coalesce(raw, F.lit(0).cast(TOTAL)) if mode == "zero_day" else raw
-    cum_input = F.coalesce(raw, F.lit(0).cast(TOTAL)) if mode == "zero_cum" else day_value
-    cum = F.sum(F.when(present, cum_input)).over(running_window())
+    day_value = F.coalesce(raw, F.lit(0)) if mode == "zero_day" else raw
+    cum_input = F.coalesce(raw, F.lit(0)) if mode == "zero_cum" else day_value
+    cum = F.sum(F.when(present, cum_input)).over(window)
     return [
         F.when(present, day_value).alias(name),
         F.when(present, cum).alias(f"{name}_cum"),
@@ -356,8 +357,9 @@ def gateway_flows_from_sums(sums: DataFrame, flows: list[str]) -> DataFrame:
         p = F.col(f"{name}_rows") > F.lit(0)
         present_any = p if present_any is None else (present_any | p)
     cols: list[Column] = [F.col("day"), F.col("city_id")]
+    window = running_window()
     for name in flows:
-        cols.extend(_flow_columns(name))
+        cols.extend(_flow_columns(name, window))
     return sums.where(present_any).select(*cols)
 
 

@@ -219,66 +219,85 @@ def carried_totals(grid: DataFrame, series: ReportSeries) -> DataFrame:
 # --- formulas ----------------------------------------------------------------
 
 
-def _f(name: str) -> Column:
-    return figure(name)
-
-
-def revenue_daily_columns() -> list[Column]:
-    g, b, s, mv, d = _f("gross"), _f("bonus"), _f("subscriptions"), _f("plan_value"), _f("debt")
-    return [
-        b.alias("bonus_paid"),
-        (g - d - (s - mv)).alias("revenue"),
-        (g - d - (s - mv) - b).alias("revenue_ex_bonus"),
-        s.alias("subscription_revenue"),
-        (g - mv - d - b + s).alias("revenue_ex_bonus_with_subs"),
-    ]
+class _Figures:
+    """Zero-filled decimal(38,6) views of the aligned money columns, built once each."""
 
+    def __init__(self) -> None:
+        self._cols: dict[str, Column] = {}
 
-def revenue_cumulative_columns() -> list[Column]:
-    gc, bc, sc, mc, dc = (
-        _f("gross_cum"),
-        _f("bonus_cum"),
-        _f("subscriptions_cum"),
-        _f("plan_value_cum"),
-        _f("debt_cum"),
+    def __call__(self, name: str) -> Column:
+        if name not in self._cols:
+            self._cols[name] = figure(name)
+        return self._cols[name]
+
+
+def _named(columns: dict[str, Column]) -> dict[str, Column]:
+    return {name: c.alias(name) for name, c in columns.items()}
+
+
+def revenue_daily_columns(f: _Figures | None = None) -> dict[str, Column]:
+    f = f or _Figures()
+    g, b, s, mv, d = f("gross"), f("bonus"), f("subscriptions"), f("plan_value"), f("debt")
+    return _named(
+        {
+            "bonus_paid": b,
+            "revenue": g - d - (s - mv),
+            "revenue_ex_bonus": g - d - (s - mv) - b,
+            "subscription_revenue": s,
+            "revenue_ex_bonus_with_subs": g - mv - d - b + s,
+        }
     )
-    return [
-        (gc - dc - (sc - mc)).alias("revenue_cum"),
-        (gc - dc - (sc - mc) - bc + sc).alias("revenue_ex_bonus_cum"),
-    ]
 
 
-def gateway_net_columns() -> list[Column]:
-    p, pr, x, xr = _f("paytabs_sales"), _f("paytabs_refunds"), _f("stripe_sales"), _f("stripe_refunds")
-    pc, prc, xc, xrc = (
-        _f("paytabs_sales_cum"),
-        _f("paytabs_refunds_cum"),
-        _f("stripe_sales_cum"),
-        _f("stripe_refunds_cum"),
+def revenue_cumulative_columns(f: _Figures | None = None) -> dict[str, Column]:
+    f = f or _Figures()
+    gc, bc, sc, mc, dc = (
+        f("gross_cum"),
+        f("bonus_cum"),
+        f("subscriptions_cum"),
+        f("plan_value_cum"),
+        f("debt_cum"),
+    )
+    return _named(
+        {
+            "revenue_cum": gc - dc - (sc - mc),
+            "revenue_ex_bonus_cum": gc - dc - (sc - mc) - bc + sc,
+        }
     )
-    return [
-        (p - pr).alias("paytabs_net"),
-        (pc - prc).alias("paytabs_net_cum"),
-        (x - xr).alias("stripe_net"),
-        (xc - xrc).alias("stripe_net_cum"),
-        (pc - prc + xc - xrc).alias("gateways_net_cum"),
-    ]
 
 
-def _net_ride_revenue() -> Column:
-    """G - M - B + S, the numerator of the per-bike and per-ride price figures."""
-    return _f("gross") - _f("plan_value") - _f("bonus") + _f("subscriptions")
+def gateway_net_columns(f: _Figures | None = None) -> dict[str, Column]:
+    f = f or _Figures()
+    p, pr, x, xr = f("paytabs_sales"), f("paytabs_refunds"), f("stripe_sales"), f("stripe_refunds")
+    pc, prc, xc, xrc = (
+        f("paytabs_sales_cum"),
+        f("paytabs_refunds_cum"),
+        f("stripe_sales_cum"),
+        f("stripe_refunds_cum"),
+    )
+    return _named(
+        {
+            "paytabs_net": p - pr,
+            "paytabs_net_cum": pc - prc,
+            "stripe_net": x - xr,
+            "stripe_net_cum": xc - xrc,
+            "gateways_net_cum": pc - prc + xc - xrc,
+        }
+    )
 
 
-def unit_economics_columns() -> dict[str, Column]:
+def unit_economics_columns(f: _Figures | None = None) -> dict[str, Column]:
+    f = f or _Figures()
     n = zero_if_null("rides")
     k = zero_if_null("active_bikes")
     t = F.coalesce(F.col("minutes"), F.lit(0.0))
+    # G - M - B + S: the numerator of the per-bike and per-ride price figures.
+    net = f("gross") - f("plan_value") - f("bonus") + f("subscriptions")
     return {
         "rides": n.alias("rides"),
         "rides_per_bike": ratio(n, k).alias("rides_per_bike"),
-        "revenue_per_bike": ratio(_net_ride_revenue(), k).alias("revenue_per_bike"),
-        "avg_ride_price": ratio(_net_ride_revenue(), n).alias("avg_ride_price"),
+        "revenue_per_bike": ratio(net, k).alias("revenue_per_bike"),
+        "avg_ride_price": ratio(net, n).alias("avg_ride_price"),
         "active_bikes": k.alias("active_bikes"),
         "ride_minutes": t.alias("ride_minutes"),
         "avg_ride_minutes": ratio(t, n).alias("avg_ride_minutes"),
@@ -301,37 +320,18 @@ def activation_funnel_columns() -> dict[str, Column]:
 
 def report_rows(aligned: DataFrame, clock: RunClock) -> DataFrame:
     """All 29 report columns from aligned series."""
-    ue = unit_economics_columns()
-    af = activation_funnel_columns()
+    f = _Figures()
     cols: dict[str, Column] = {
         "generated_at": run_timestamp(clock).alias("generated_at"),
         "day": F.col("day"),
         "city_id": F.col("city_id"),
         "city_name": F.col("city_name"),
-        "rides": ue["rides"],
-        "rides_per_bike": ue["rides_per_bike"],
-        "revenue_per_bike": ue["revenue_per_bike"],
-        "avg_ride_price": ue["avg_ride_price"],
     }
-    for c, name in zip(
-        revenue_daily_columns(),
-        ["bonus_paid", "revenue", "revenue_ex_bonus", "subscription_revenue", "revenue_ex_bonus_with_subs"],
-    ):
-        cols[name] = c
-    for c, name in zip(revenue_cumulative_columns(), ["revenue_cum", "revenue_ex_bonus_cum"]):
-        cols[name] = c
-    for c, name in zip(
-        gateway_net_columns(),
-        ["paytabs_net", "paytabs_net_cum", "stripe_net", "stripe_net_cum", "gateways_net_cum"],
-    ):
-        cols[name] = c
-    cols["active_bikes"] = ue["active_bikes"]
-    cols["new_users"] = af["new_users"]
-    cols["users_cum"] = af["users_cum"]
-    cols["ride_minutes"] = ue["ride_minutes"]
-    cols["avg_ride_minutes"] = ue["avg_ride_minutes"]
-    for name in ["activated_users", "activated_rides", "activation_pct", "rides_per_activated_user"]:
-        cols[name] = af[name]
+    cols.update(unit_economics_columns(f))
+    cols.update(activation_funnel_columns())
+    cols.update(revenue_daily_columns(f))
+    cols.update(revenue_cumulative_columns(f))
+    cols.update(gateway_net_columns(f))
     return aligned.select(*[cols[name] for name in REPORT_COLUMNS])
 
 

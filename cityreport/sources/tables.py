@@ -70,7 +70,10 @@ def _widens(found: T.DataType, declared: T.DataType) -> bool:
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """Project ``df`` onto ``schema``: declared columns, in order, in declared types."""
-    found = {f.name: f.dataType for f in df.schema.fields}
+    fields = df.schema.fields
+    if [(f.name, f.dataType) for f in fields] == [(f.name, f.dataType) for f in schema.fields]:
+        return df
+    found = {f.name: f.dataType for f in fields}
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
         raise SchemaMismatch(f"table {table!r} lacks column(s) {missing}")
