@@ -6,7 +6,6 @@ day boundary is the same whatever zone the Spark session runs in.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +39,6 @@ def run_timestamp(clock: RunClock) -> Column:
     return F.timestamp_micros(F.lit(clock.epoch_micros))
 
 
-def date_lit(day: dt.date) -> Column:
-    return F.lit(day).cast("date")
-
-
 def _two_digits(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 

@@ -1,10 +1,9 @@
 """Domain-free operators on daily series keyed by (day, key).
 
 A *series* is a DataFrame with one row per (day, key) that had activity. The
-operators here compute running totals per key, each row's share of its day,
-the split of a per-day total by those shares, and the alignment of several
-series onto a dense grid. Series are small (days x keys), so every window
-here sorts at most one row per key and day.
+operators here compute running totals per key, generate calendar days, and
+align several series onto a dense grid. Series are small (days x keys), so
+every window here sorts at most one row per key and day.
 """
 
 from __future__ import annotations
@@ -34,11 +33,6 @@ def running_total(value: Column, key: str = "city_id", order: str = "day") -> Co
     return F.sum(value).over(running_window(key, order))
 
 
-def share_of_total(value: str, by: str = "day") -> Column:
-    """The value's share of the sum over rows with the same ``by``."""
-    return F.sum(F.col(value)).over(Window.partitionBy(by))
-
-
 def calendar_days(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive; empty when start > end.
 

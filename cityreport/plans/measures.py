@@ -33,6 +33,7 @@ from cityreport.functions.numeric import exact_ratio, ratio, rounded_ratio
 from cityreport.functions.time import (
     date_of,
     epoch_day,
+    epoch_timestamp,
     gps_passes_as_written,
     gps_passes_fresh,
     month_in_minute_text,
@@ -67,7 +68,7 @@ def decoded_rides(rides: DataFrame) -> DataFrame:
         "ride_id",
         "user_id",
         "bike_id",
-        F.timestamp_seconds("start_epoch").alias("started_at"),
+        epoch_timestamp("start_epoch").alias("started_at"),
         epoch_day("start_epoch").alias("day"),
         "status",
         "amount",
@@ -275,9 +276,9 @@ def bike_signal_times(bikes: DataFrame, clock: RunClock) -> DataFrame:
     return bikes.select(
         "bike_id",
         "city_id",
-        F.timestamp_seconds("heartbeat_epoch").alias("heartbeat_at"),
+        epoch_timestamp("heartbeat_epoch").alias("heartbeat_at"),
         epoch_day("heartbeat_epoch").alias("heartbeat_day"),
-        F.timestamp_seconds("gps_epoch").alias("gps_at"),
+        epoch_timestamp("gps_epoch").alias("gps_at"),
         (now - F.col("heartbeat_epoch")).alias("heartbeat_age_s"),
         (now - F.col("gps_epoch")).alias("gps_age_s"),
     )
