@@ -382,12 +382,18 @@ def gateway_flow(trades: DataFrame, name: str) -> DataFrame:
 # --- riders ----------------------------------------------------------------
 
 
+def registrations_daily(riders: DataFrame) -> DataFrame:
+    """New riders per (sign-up day, home city)."""
+    return riders.groupBy(date_of("registered_at").alias("day"), "city_id").agg(
+        F.count(F.lit(1)).alias("new_users")
+    )
+
+
 def registrations(riders: DataFrame) -> DataFrame:
     """New riders per (sign-up day, home city), with the running total per city."""
-    daily = riders.groupBy(date_of("registered_at").alias("day"), "city_id").agg(
-        F.count(F.lit(1)).alias("new_users")
+    return registrations_daily(riders).select(
+        "day", "city_id", "new_users", running_total(F.col("new_users")).alias("users_cum")
     )
-    return daily.select("day", "city_id", "new_users", running_total(F.col("new_users")).alias("users_cum"))
 
 
 def first_day_rides(rides: DataFrame, riders: DataFrame) -> DataFrame:
@@ -458,8 +464,8 @@ def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) ->
     return matched.unionByName(unmatched)
 
 
-def ride_debt(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
-    """Debt collected on unpaid rides per (payment day, bike city), with running totals.
+def ride_debt_daily(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Debt collected on unpaid rides per (payment day, bike city).
 
     Payments are first summed per (ride, user, day) map-side, so a ride with
     very many payments becomes a handful of rows before the join.
@@ -468,8 +474,14 @@ def ride_debt(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> D
         "ride_id", "user_id", date_of("created_at").alias("day")
     ).agg(F.sum("debit").alias("debit"))
     pairs = unpaid_rides_with_city(rides, bikes).join(pay, ["ride_id", "user_id"], "left")
-    daily = pairs.groupBy("day", "city_id").agg(F.sum("debit").cast(TOTAL).alias("debt"))
-    return daily.select("day", "city_id", "debt", running_total(F.col("debt")).alias("debt_cum"))
+    return pairs.groupBy("day", "city_id").agg(F.sum("debit").cast(TOTAL).alias("debt"))
+
+
+def ride_debt(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Debt collected on unpaid rides per (payment day, bike city), with running totals."""
+    return ride_debt_daily(rides, ride_payments, bikes).select(
+        "day", "city_id", "debt", running_total(F.col("debt")).alias("debt_cum")
+    )
 
 
 def unpaid_debt_rides(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:

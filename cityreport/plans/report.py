@@ -11,7 +11,6 @@ that show 0 on a day the city has no row in a series.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from cityreport.config import ReportConfig, RunClock
 from cityreport.functions.numeric import figure, ratio, rounded_ratio, zero_if_null
 from cityreport.functions.time import run_timestamp
-from cityreport.operators.series import align_to_grid, running_window
+from cityreport.operators.series import running_window
 from cityreport.plans import measures as m
 from cityreport.sources.schemas import REPORT_COLUMNS
 from cityreport.sources.tables import Tables
@@ -56,74 +55,78 @@ ALIGNED_COLUMNS = [
     "debt_cum",
 ]
 
-# Running totals and the daily value each one accumulates.
-CUMULATIVE_INPUTS = {
-    "gross_cum": "gross",
-    "bonus_cum": "bonus",
-    "subscriptions_cum": "subscriptions",
-    "plan_value_cum": "plan_value",
-    "debt_cum": "debt",
-    "paytabs_sales_cum": "paytabs_sales",
-    "paytabs_refunds_cum": "paytabs_refunds",
-    "stripe_sales_cum": "stripe_sales",
-    "stripe_refunds_cum": "stripe_refunds",
-    "users_cum": "new_users",
+# The stacked daily values and their types. Each series fills its own
+# columns and leaves the others NULL.
+VALUE_TYPES = {
+    "rides": "bigint",
+    "gross": "decimal(38,2)",
+    "bonus": "decimal(38,2)",
+    "minutes": "double",
+    "subscriptions": "decimal(38,6)",
+    "plan_value": "decimal(38,6)",
+    "active_bikes": "bigint",
+    "paytabs_sales": "decimal(38,2)",
+    "paytabs_refunds": "decimal(38,2)",
+    "stripe_sales": "decimal(38,2)",
+    "stripe_refunds": "decimal(38,2)",
+    "new_users": "bigint",
+    "activated_users": "bigint",
+    "activated_rides": "bigint",
+    "debt": "decimal(38,2)",
 }
 
-
-@dataclass
-class ReportSeries:
-    """The report's eight inputs as (day, city_id) series."""
-
-    rides: DataFrame  # ride_daily with its subscription and plan allocations
-    fleet: DataFrame
-    gateways: DataFrame
-    registrations: DataFrame
-    activation: DataFrame
-    debt: DataFrame
-
-    def all(self) -> list[DataFrame]:
-        return [self.rides, self.fleet, self.gateways, self.registrations, self.activation, self.debt]
+# Presence markers (a positive row count where the series has a row): a series
+# can have a row whose values are all NULL, and a running total shows only
+# where its series has a row.
+PRESENCE = ["ride_row", "debt_row", "registration_row"] + [f"{f}_rows" for f in m.GATEWAY_FLOWS]
+
+# Each running total: the daily value it accumulates, the marker of its
+# series, and whether a NULL day counts as 0 in it (the Stripe flows).
+CUMULATIVES = {
+    "gross_cum": ("gross", "ride_row", False),
+    "bonus_cum": ("bonus", "ride_row", False),
+    "subscriptions_cum": ("subscriptions", "ride_row", False),
+    "plan_value_cum": ("plan_value", "ride_row", False),
+    "paytabs_sales_cum": ("paytabs_sales", "paytabs_sales_rows", False),
+    "paytabs_refunds_cum": ("paytabs_refunds", "paytabs_refunds_rows", False),
+    "stripe_sales_cum": ("stripe_sales", "stripe_sales_rows", True),
+    "stripe_refunds_cum": ("stripe_refunds", "stripe_refunds_rows", True),
+    "users_cum": ("new_users", "registration_row", False),
+    "debt_cum": ("debt", "debt_row", False),
+}
 
 
-def ride_series(
+def ride_allocations(
     rides: DataFrame,
     bikes: DataFrame,
     subscription_totals: DataFrame,
     plan_totals: DataFrame,
     share_scale: int | None,
 ) -> DataFrame:
-    """ride_daily together with the subscription and plan allocations.
+    """ride_daily's daily values with the subscription and plan allocations.
 
     Both allocations have one row per ride-share row, which is one row per
-    ride_daily row, so all three share keys and one window pass.
+    ride_daily row, so the three share their keys.
     """
     shares = m.with_ride_share(m.ride_daily_base(rides, bikes), share_scale)
     with_totals = shares.join(
         subscription_totals.select("day", F.col("day_total").alias("subscription_total")), "day", "left"
     ).join(plan_totals.select("day", F.col("day_total").alias("plan_total")), "day", "left")
-    alloc = with_totals.withColumn(
-        "subscriptions", m.allocation(F.col("subscription_total"), F.col("weight"))
-    ).withColumn("plan_value", m.allocation(F.col("plan_total"), F.col("weight")))
-    w = running_window()
-    return alloc.select(
+    return with_totals.select(
         "day",
         "city_id",
         "rides",
         "gross",
-        F.sum("gross").over(w).alias("gross_cum"),
         "bonus",
-        F.sum("bonus").over(w).alias("bonus_cum"),
         "minutes",
-        "subscriptions",
-        F.sum("subscriptions").over(w).alias("subscriptions_cum"),
-        "plan_value",
-        F.sum("plan_value").over(w).alias("plan_value_cum"),
+        m.allocation(F.col("subscription_total"), F.col("weight")).alias("subscriptions"),
+        m.allocation(F.col("plan_total"), F.col("weight")).alias("plan_value"),
+        F.lit(1).alias("ride_row"),
     )
 
 
-def report_series(tables: Tables, clock: RunClock, config: ReportConfig) -> ReportSeries:
-    """Build every series of the report from the operational tables.
+def daily_series(tables: Tables, clock: RunClock, config: ReportConfig) -> list[DataFrame]:
+    """Every series of the report as daily values per (day, city_id), no running totals.
 
     The four gateway flows come from one conditional aggregate over trades;
     subscription sales have their own scan, whose filter (type 6, status 1)
@@ -131,18 +134,27 @@ def report_series(tables: Tables, clock: RunClock, config: ReportConfig) -> Repo
     """
     flows = list(m.GATEWAY_FLOWS)
     sums = m.trade_flow_sums(tables.trades, flows)
-    subscription_totals = m.subscription_day_totals(tables.trades)
-    plan_totals = m.plan_day_totals(tables.plan_purchases, tables.plans)
-    return ReportSeries(
-        rides=ride_series(
-            tables.rides, tables.bikes, subscription_totals, plan_totals, config.share_scale
+    gateway_values = []
+    for name in flows:
+        _, mode = m.GATEWAY_FLOWS[name]
+        raw = F.col(f"{name}_sum")
+        value = F.coalesce(raw, F.lit(0)) if mode == "zero_day" else raw
+        gateway_values.append(F.when(F.col(f"{name}_rows") > F.lit(0), value).alias(name))
+    gateways = sums.select("day", "city_id", *gateway_values, *[f"{f}_rows" for f in flows])
+    return [
+        ride_allocations(
+            tables.rides,
+            tables.bikes,
+            m.subscription_day_totals(tables.trades),
+            m.plan_day_totals(tables.plan_purchases, tables.plans),
+            config.share_scale,
         ),
-        fleet=m.active_fleet(tables.bikes, clock, config.gps_rule),
-        gateways=m.gateway_flows_from_sums(sums, flows),
-        registrations=m.registrations(tables.riders),
-        activation=m.same_day_activation(tables.rides, tables.riders),
-        debt=m.ride_debt(tables.rides, tables.ride_payments, tables.bikes),
-    )
+        m.active_fleet(tables.bikes, clock, config.gps_rule),
+        gateways,
+        m.registrations_daily(tables.riders).withColumn("registration_row", F.lit(1)),
+        m.same_day_activation(tables.rides, tables.riders),
+        m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes).withColumn("debt_row", F.lit(1)),
+    ]
 
 
 def aligned_series(
@@ -156,64 +168,40 @@ def aligned_series(
     """All series at each grid row's exact (day, city_id), NULL where absent.
 
     The grid runs from ``start`` (default: the calendar start) to ``end``
-    (default: the run day). With ``cumulative="carry_forward"`` the running
-    totals are replaced by totals carried over idle days.
+    (default: the run day). The series' daily values and one probe row per
+    grid cell are stacked and merged to one row per (city, day); a single
+    per-city window then yields every running total. A running total is
+    shown where its series has a row (``cumulative="active_days"``) or carried
+    to every grid day, 0 before the first row (``"carry_forward"``). Rows
+    dated before the grid, or NULL-dated, count in every later total.
     """
     start = config.calendar_start if start is None else start
     end = clock.day if end is None else end
     grid = m.city_day_grid(spark, tables.cities, start, end)
-    series = report_series(tables, clock, config)
-    aligned = align_to_grid(grid, series.all()).select(*ALIGNED_COLUMNS)
-    if config.cumulative == "carry_forward":
-        carried = carried_totals(grid, series)
-        aligned = aligned.drop(*CUMULATIVE_INPUTS).join(carried, ["day", "city_id"], "left")
-        aligned = aligned.select(*ALIGNED_COLUMNS)
-    return aligned
-
 
-def carried_totals(grid: DataFrame, series: ReportSeries) -> DataFrame:
-    """Each running total at every grid row, carried over days without a row.
-
-    All series' daily values and one probe row per grid cell are stacked into
-    one small frame; a single per-city running sum then gives, at each probe,
-    the total over all rows dated that day or earlier, or NULL-dated.
-    """
-    sources = [
-        (series.rides, ["gross", "bonus", "subscriptions", "plan_value"]),
-        (series.debt, ["debt"]),
-        (series.gateways, ["paytabs_sales", "paytabs_refunds", "stripe_sales", "stripe_refunds"]),
-        (series.registrations, ["new_users"]),
-    ]
-    values = list(CUMULATIVE_INPUTS.values())
-    value_types = {
-        "gross": "decimal(38,2)",
-        "bonus": "decimal(38,2)",
-        "subscriptions": "decimal(38,6)",
-        "plan_value": "decimal(38,6)",
-        "debt": "decimal(38,2)",
-        "paytabs_sales": "decimal(38,2)",
-        "paytabs_refunds": "decimal(38,2)",
-        "stripe_sales": "decimal(38,2)",
-        "stripe_refunds": "decimal(38,2)",
-        "new_users": "bigint",
-    }
-
-    def stacked(df: DataFrame, present: list[str], probe: bool) -> DataFrame:
-        cols = [F.col("day"), F.col("city_id"), F.lit(probe).alias("probe")]
-        for v in values:
-            c = F.col(v) if v in present else F.lit(None)
-            cols.append(c.cast(value_types[v]).alias(v))
-        return df.select(*cols)
+    # Union by name: each part brings its own columns and the others are NULL.
+    stack = grid.select("day", "city_id")
+    for series in daily_series(tables, clock, config):
+        stack = stack.unionByName(series, allowMissingColumns=True)
+    merged = (
+        stack.repartition("city_id")
+        .groupBy("city_id", "day")
+        .agg(*[F.max(c).alias(c) for c in list(VALUE_TYPES) + PRESENCE])
+    )
 
-    stack = stacked(grid, [], True)
-    for df, present in sources:
-        stack = stack.unionByName(stacked(df, present, False))
     w = running_window()
-    sums = [
-        F.coalesce(F.sum(v).over(w), F.lit(0).cast(value_types[v])).alias(cum)
-        for cum, v in CUMULATIVE_INPUTS.items()
-    ]
-    return stack.select("day", "city_id", "probe", *sums).where("probe").drop("probe")
+    carry = config.cumulative == "carry_forward"
+    totals = []
+    for cum, (value, marker, null_as_zero) in CUMULATIVES.items():
+        present = F.col(marker) > F.lit(0)
+        contribution = F.coalesce(F.col(value), F.lit(0)) if null_as_zero else F.col(value)
+        running = F.sum(F.when(present, contribution)).over(w)
+        if carry:
+            totals.append(F.coalesce(running, F.lit(0)).cast(VALUE_TYPES[value]).alias(cum))
+        else:
+            totals.append(F.when(present, running).alias(cum))
+    values = merged.select("day", "city_id", *VALUE_TYPES, *totals)
+    return grid.join(values, ["day", "city_id"], "left").select(*ALIGNED_COLUMNS)
 
 
 # --- formulas ----------------------------------------------------------------
