@@ -157,6 +157,64 @@ def daily_series(tables: Tables, clock: RunClock, config: ReportConfig) -> list[
     ]
 
 
+def _running_total(cum: str, carry: bool = False) -> Column:
+    """One running total of CUMULATIVES over the per-city window.
+
+    Without ``carry`` it shows only on rows where its series has a row; with
+    it the total is carried to every row, 0 before the series' first value.
+    """
+    value, marker, null_as_zero = CUMULATIVES[cum]
+    present = F.col(marker) > F.lit(0)
+    contribution = F.coalesce(F.col(value), F.lit(0)) if null_as_zero else F.col(value)
+    running = F.sum(F.when(present, contribution)).over(running_window())
+    if carry:
+        return F.coalesce(running, F.lit(0)).cast(VALUE_TYPES[value]).alias(cum)
+    return F.when(present, running).alias(cum)
+
+
+def _aligned_on_active_days(grid: DataFrame, series: list[DataFrame]) -> DataFrame:
+    """Each series' running totals over its own rows, joined to the grid by exact key.
+
+    Every series is at most one row per (day, city_id), so the grid keeps its
+    row count; Spark broadcasts each series from its measured size.
+    """
+    out = grid
+    for s in series:
+        values = [c for c in VALUE_TYPES if c in s.columns]
+        totals = [_running_total(cum) for cum, (value, _, _) in CUMULATIVES.items() if value in s.columns]
+        out = out.join(s.select("day", "city_id", *values, *totals), ["day", "city_id"], "left")
+    return out.select(*ALIGNED_COLUMNS)
+
+
+def _aligned_carried(grid: DataFrame, series: list[DataFrame]) -> DataFrame:
+    """All series and one probe row per grid cell stacked, merged per (city, day),
+    with every running total carried over days without a row, in one window pass.
+
+    Stacking lets one pass over the series serve both the daily values and
+    the carried totals, so no series is computed twice.
+    """
+    # Union by name: each part brings its own columns and the others are NULL.
+    # Grid rows carry the city name; a grid cell has one name, or two for a
+    # stored city 0 not named like the sentinel.
+    stack = grid.select("day", "city_id", "city_name")
+    for s in series:
+        stack = stack.unionByName(s, allowMissingColumns=True)
+    merged = (
+        stack.repartition("city_id")
+        .groupBy("city_id", "day")
+        .agg(
+            F.collect_set("city_name").alias("city_names"),
+            *[F.max(c).alias(c) for c in list(VALUE_TYPES) + PRESENCE],
+        )
+    )
+    # Cells off the grid (days before it, NULL days, unknown cities) have no
+    # name: they feed the running totals and are then dropped by the explode.
+    values = merged.select("day", "city_id", "city_names", *VALUE_TYPES, *[_running_total(c, carry=True) for c in CUMULATIVES])
+    return values.select(
+        F.explode("city_names").alias("city_name"), *[c for c in ALIGNED_COLUMNS if c != "city_name"]
+    ).select(*ALIGNED_COLUMNS)
+
+
 def aligned_series(
     spark: SparkSession,
     tables: Tables,
@@ -168,40 +226,18 @@ def aligned_series(
     """All series at each grid row's exact (day, city_id), NULL where absent.
 
     The grid runs from ``start`` (default: the calendar start) to ``end``
-    (default: the run day). The series' daily values and one probe row per
-    grid cell are stacked and merged to one row per (city, day); a single
-    per-city window then yields every running total. A running total is
-    shown where its series has a row (``cumulative="active_days"``) or carried
-    to every grid day, 0 before the first row (``"carry_forward"``). Rows
+    (default: the run day). With ``cumulative="active_days"`` a running total
+    shows only where its series has a row that day; with ``"carry_forward"``
+    it is carried to every grid day, 0 before the series' first row. Rows
     dated before the grid, or NULL-dated, count in every later total.
     """
     start = config.calendar_start if start is None else start
     end = clock.day if end is None else end
     grid = m.city_day_grid(spark, tables.cities, start, end)
-
-    # Union by name: each part brings its own columns and the others are NULL.
-    stack = grid.select("day", "city_id")
-    for series in daily_series(tables, clock, config):
-        stack = stack.unionByName(series, allowMissingColumns=True)
-    merged = (
-        stack.repartition("city_id")
-        .groupBy("city_id", "day")
-        .agg(*[F.max(c).alias(c) for c in list(VALUE_TYPES) + PRESENCE])
-    )
-
-    w = running_window()
-    carry = config.cumulative == "carry_forward"
-    totals = []
-    for cum, (value, marker, null_as_zero) in CUMULATIVES.items():
-        present = F.col(marker) > F.lit(0)
-        contribution = F.coalesce(F.col(value), F.lit(0)) if null_as_zero else F.col(value)
-        running = F.sum(F.when(present, contribution)).over(w)
-        if carry:
-            totals.append(F.coalesce(running, F.lit(0)).cast(VALUE_TYPES[value]).alias(cum))
-        else:
-            totals.append(F.when(present, running).alias(cum))
-    values = merged.select("day", "city_id", *VALUE_TYPES, *totals)
-    return grid.join(values, ["day", "city_id"], "left").select(*ALIGNED_COLUMNS)
+    series = daily_series(tables, clock, config)
+    if config.cumulative == "carry_forward":
+        return _aligned_carried(grid, series)
+    return _aligned_on_active_days(grid, series)
 
 
 # --- formulas ----------------------------------------------------------------
