@@ -1,16 +1,14 @@
 """Domain-free operators on daily series keyed by (day, key).
 
 A *series* is a DataFrame with one row per (day, key) that had activity. The
-operators here compute running totals per key, generate calendar days, and
-align several series onto a dense grid. Series are small (days x keys), so
-every window here sorts at most one row per key and day.
+operators here compute running totals per key and generate calendar days.
+Series are small (days x keys), so every window here sorts at most one row
+per key and day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,18 +48,3 @@ def days_array(start: dt.date, end: dt.date) -> Column:
     if start > end:
         return F.array().cast("array<date>")
     return F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))
-
-
-def align_to_grid(
-    grid: DataFrame, series: Sequence[DataFrame], keys: Sequence[str] = ("day", "city_id")
-) -> DataFrame:
-    """Left-join each series onto the grid by exact keys; NULL keys never match.
-
-    Series must have disjoint value columns. Each series is at most one row
-    per key, so the grid keeps its row count; Spark broadcasts the series
-    whose run-time size is small.
-    """
-    out = grid
-    for s in series:
-        out = out.join(s, list(keys), "left")
-    return out
