@@ -9,6 +9,7 @@ per key and day.
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
