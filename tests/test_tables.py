@@ -47,3 +47,11 @@ def test_folder_of_part_files_is_a_table(spark, sf001):
         os.path.join(folder, "bikes.parquet")
     )
     assert load_table(spark, folder, "bikes").count() == load_table(spark, sf001, "bikes").count()
+
+
+def test_catalog_source_gives_the_same_report(spark, sf0001):
+    for name in TABLE_SCHEMAS:
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).createOrReplaceGlobalTempView(name)
+    from_catalog = jobs.city_daily_report(spark, "catalog:global_temp")
+    from_files = jobs.city_daily_report(spark, sf0001)
+    assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_files.collect()))
