@@ -64,6 +64,13 @@ def city_daily_report_fresh_gps(spark: SparkSession, source: Source, as_of: AsOf
     return city_daily_report(spark, source, as_of, ReportConfig(gps_rule="fresh"))
 
 
+def city_daily_report_unrounded_shares(
+    spark: SparkSession, source: Source, as_of: AsOf = None
+) -> DataFrame:
+    """The run day's report splitting company-wide takings by exact ride shares."""
+    return city_daily_report(spark, source, as_of, ReportConfig(share_scale=None))
+
+
 def city_report_history(
     spark: SparkSession, source: Source, as_of: AsOf = None, config: ReportConfig = ReportConfig()
 ) -> DataFrame:

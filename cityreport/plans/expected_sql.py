@@ -275,6 +275,37 @@ CITY_DAILY_REPORT_SQL = "WITH " + _RUN + "," + _ALL_SERIES + _report_select(
     "aligned", "WHERE day = DATE '2024-06-30'"
 )
 
+# Allocations by exact ride shares: day_total x rides / day_rides, rounded
+# half up to six decimals, computed in integers (cents x 10^4).
+_EXACT_ALLOCATIONS = """
+exact_share AS (
+  SELECT day, city_id, rides, sum(rides) OVER (PARTITION BY day) AS day_rides FROM ride_agg),
+subscription_allocation AS (
+  SELECT s.day, s.city_id, t.day_total,
+         CASE WHEN s.day_rides = 0 THEN NULL ELSE
+           CAST((2 * CAST(t.day_total * 100 AS HUGEINT) * s.rides * 10000 + s.day_rides)
+                // (2 * s.day_rides) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS subscriptions
+  FROM exact_share s LEFT JOIN subscription_day t ON s.day = t.day),
+plan_allocation AS (
+  SELECT s.day, s.city_id, t.day_total,
+         CASE WHEN s.day_rides = 0 THEN NULL ELSE
+           CAST((2 * CAST(t.day_total * 100 AS HUGEINT) * s.rides * 10000 + s.day_rides)
+                // (2 * s.day_rides) AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) END AS plan_value
+  FROM exact_share s LEFT JOIN plan_day t ON s.day = t.day),
+subscription_alloc AS (
+  SELECT *, CAST(sum(subscriptions) OVER (PARTITION BY city_id ORDER BY day ASC NULLS FIRST
+              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,6)) AS subscriptions_cum
+  FROM subscription_allocation),
+plan_alloc AS (
+  SELECT *, CAST(sum(plan_value) OVER (PARTITION BY city_id ORDER BY day ASC NULLS FIRST
+              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,6)) AS plan_value_cum
+  FROM plan_allocation)"""
+
+CITY_DAILY_REPORT_UNROUNDED_SHARES_SQL = "WITH " + _RUN + "," + ",".join(
+    [_RIDE_DAILY, _DAY_TOTALS, _EXACT_ALLOCATIONS, _FLEET, _GATEWAYS, _REGISTRATIONS, _ACTIVATION,
+     _DEBT, _GRID, _ALIGNED]
+) + _report_select("aligned", "WHERE day = DATE '2024-06-30'")
+
 CITY_DAILY_REPORT_FRESH_GPS_SQL = "WITH " + _RUN + "," + _series(_FLEET_FRESH) + _report_select(
     "aligned", "WHERE day = DATE '2024-06-30'"
 )

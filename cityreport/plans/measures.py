@@ -29,7 +29,7 @@ from cityreport.config import (
     UNPAID_RIDE,
     RunClock,
 )
-from cityreport.functions.numeric import exact_ratio, ratio, rounded_ratio
+from cityreport.functions.numeric import ratio, rounded_ratio
 from cityreport.functions.time import (
     date_of,
     epoch_day,
@@ -117,24 +117,18 @@ def ride_daily(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     )
 
 
-def day_total_rides() -> Column:
-    return F.sum("rides").over(Window.partitionBy("day"))
-
-
 def with_ride_share(daily: DataFrame, scale: int | None = 4) -> DataFrame:
-    """Adds ``share``: the row's rides over the day's total, NULL city included.
+    """Adds ``day_rides``, the day's total counted rides (NULL city included),
+    and ``share``, the row's rides over it.
 
     With a scale the share is rounded half up and typed decimal(1+scale, scale);
     without one it is the exact quotient as a double. A zero total gives NULL.
-    Also adds ``weight``, the exact multiplier the allocation uses.
     """
-    total = day_total_rides()
+    out = daily.withColumn("day_rides", F.sum("rides").over(Window.partitionBy("day")))
     if scale is None:
-        return daily.withColumn("share", ratio("rides", total)).withColumn(
-            "weight", exact_ratio("rides", total)
-        )
-    share = rounded_ratio("rides", total, scale).cast(f"decimal({1 + scale},{scale})")
-    return daily.withColumn("share", share).withColumn("weight", F.col("share"))
+        return out.withColumn("share", ratio("rides", "day_rides"))
+    share = rounded_ratio("rides", "day_rides", scale).cast(f"decimal({1 + scale},{scale})")
+    return out.withColumn("share", share)
 
 
 def ride_share(rides: DataFrame, bikes: DataFrame, scale: int | None = 4) -> DataFrame:
@@ -184,9 +178,19 @@ def shares_with_day_total(shares: DataFrame, day_totals: DataFrame) -> DataFrame
     return shares.join(day_totals.select("day", "day_total"), "day", "left")
 
 
-def allocation(day_total: Column, weight: Column) -> Column:
-    """A day total split by a share, exact to six decimals."""
-    return (day_total * weight).cast(FIGURE)
+def allocation(day_total: Column, scale: int | None = 4) -> Column:
+    """A day total split by the row's ride share, to six decimals, half up.
+
+    With a rounded share the product is exact. Without one the split is
+    day_total x rides / day_rides as a single decimal division, so it is
+    rounded once, from the exact value.
+    """
+    if scale is None:
+        exact = F.try_divide(
+            day_total * F.col("rides").cast("decimal(20,0)"), F.col("day_rides").cast("decimal(20,0)")
+        )
+        return exact.cast(FIGURE)
+    return (day_total * F.col("share")).cast(FIGURE)
 
 
 def allocated_series(
@@ -202,7 +206,7 @@ def allocated_series(
     """
     shares = with_ride_share(ride_daily_base(rides, bikes), scale)
     alloc = shares_with_day_total(shares, day_totals).withColumn(
-        value, allocation(F.col("day_total"), F.col("weight"))
+        value, allocation(F.col("day_total"), scale)
     )
     return alloc.select(
         "day",

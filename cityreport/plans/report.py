@@ -119,8 +119,8 @@ def ride_allocations(
         "gross",
         "bonus",
         "minutes",
-        m.allocation(F.col("subscription_total"), F.col("weight")).alias("subscriptions"),
-        m.allocation(F.col("plan_total"), F.col("weight")).alias("plan_value"),
+        m.allocation(F.col("subscription_total"), share_scale).alias("subscriptions"),
+        m.allocation(F.col("plan_total"), share_scale).alias("plan_value"),
         F.lit(1).alias("ride_row"),
     )
 

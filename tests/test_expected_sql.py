@@ -58,6 +58,10 @@ CASES = {
     "city_daily_report": (jobs.city_daily_report, sql.CITY_DAILY_REPORT_SQL),
     "city_report_history": (jobs.city_report_history, sql.CITY_REPORT_HISTORY_SQL),
     "city_daily_report_fresh_gps": (jobs.city_daily_report_fresh_gps, sql.CITY_DAILY_REPORT_FRESH_GPS_SQL),
+    "city_daily_report_unrounded_shares": (
+        jobs.city_daily_report_unrounded_shares,
+        sql.CITY_DAILY_REPORT_UNROUNDED_SHARES_SQL,
+    ),
     "city_daily_report_carry_forward": (
         jobs.city_daily_report_carry_forward,
         sql.CITY_DAILY_REPORT_CARRY_FORWARD_SQL,
