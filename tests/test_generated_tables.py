@@ -14,6 +14,7 @@ from rowcompare import assert_same_rows, duck
 QUERIES = [
     (jobs.city_report_history, sql.CITY_REPORT_HISTORY_SQL),
     (jobs.city_report_history_carry_forward, sql.CITY_REPORT_HISTORY_CARRY_FORWARD_SQL),
+    (jobs.city_daily_report_unrounded_shares, sql.CITY_DAILY_REPORT_UNROUNDED_SHARES_SQL),
     (jobs.join_left_multiway, sql.JOIN_LEFT_MULTIWAY_SQL),
     (jobs.gateway_flows_daily, sql.GATEWAY_FLOWS_DAILY_SQL),
     (jobs.ride_share, sql.RIDE_SHARE_SQL),
