@@ -523,19 +523,28 @@ def daily_distinct_riders_approx(
     ``rsd``, merged map-side, so no rider list is ever shuffled for them.
     Groups the sketch puts below ``exact_below`` riders are recounted
     exactly from their own rides; the list of such groups is at most one row
-    per (day, city), so it is broadcast to select those rides.
+    per (day, city), so it is broadcast to select those rides, first by day
+    (before the bike join) and then by city.
     """
-    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes)
-    r = r.select(epoch_day("start_epoch").alias("day"), "city_id", "user_id")
+    valid = valid_rides(rides).select("user_id", "bike_id", epoch_day("start_epoch").alias("day"))
+    r = rides_with_bike_city(valid, bikes)
     sketch = r.groupBy("day", "city_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("estimate"), F.count(F.lit(1)).alias("valid_rides")
     )
     small = sketch.where(F.col("estimate") < F.lit(exact_below)).select(
         F.col("day").alias("small_day"), F.col("city_id").alias("small_city")
     )
-    in_small = r.join(
+    # Only rides of days with a small group are read again, and they are cut
+    # down to those days before the bike join, so the recount shuffles few rows.
+    small_days = small.select(F.col("small_day").alias("candidate_day")).distinct()
+    candidates = valid.join(
+        F.broadcast(small_days), valid["day"].eqNullSafe(small_days["candidate_day"]), "left_semi"
+    )
+    in_small_days = rides_with_bike_city(candidates, bikes)
+    in_small = in_small_days.join(
         F.broadcast(small),
-        r["day"].eqNullSafe(small["small_day"]) & r["city_id"].eqNullSafe(small["small_city"]),
+        in_small_days["day"].eqNullSafe(small["small_day"])
+        & in_small_days["city_id"].eqNullSafe(small["small_city"]),
         "left_semi",
     )
     exact = in_small.groupBy(F.col("day").alias("exact_day"), F.col("city_id").alias("exact_city")).agg(

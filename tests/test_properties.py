@@ -63,3 +63,26 @@ def test_result_does_not_depend_on_input_partitioning(spark, odd):
     a = sorted(map(tuple, city_daily_report(spark, one, RunClock.of(None)).collect()))
     b = sorted(map(tuple, city_daily_report(spark, many, RunClock.of(None)).collect()))
     assert a == b
+
+
+def test_sketch_and_recount_mix_on_large_and_small_groups(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    t = Tables(spark, folder)
+    # Nine bikes in ten move to city 1, so its daily groups are large while
+    # the other cities' groups stay small.
+    bikes = t.bikes.withColumn(
+        "city_id", F.when(F.pmod(F.col("bike_id"), F.lit(10)) != 0, F.lit(1)).otherwise(F.col("city_id"))
+    )
+    approx = m.daily_distinct_riders_approx(t.rides, bikes)
+    exact = m.daily_distinct_riders(t.rides, bikes)
+    rows = (
+        approx.join(exact, [approx.day.eqNullSafe(exact.day), approx.city_id.eqNullSafe(exact.city_id)])
+        .select("riders_approx", "riders")
+        .collect()
+    )
+    assert len(rows) == exact.count() == approx.count()
+    assert any(r["riders"] >= 250 for r in rows) and any(r["riders"] < 250 for r in rows)
+    for r in rows:
+        assert abs(r["riders_approx"] - r["riders"]) <= 0.05 * r["riders"]
+        if r["riders"] < 200:
+            assert r["riders_approx"] == r["riders"]
