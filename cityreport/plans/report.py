@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 from cityreport.config import ReportConfig, RunClock
@@ -157,7 +158,7 @@ def daily_series(tables: Tables, clock: RunClock, config: ReportConfig) -> list[
     ]
 
 
-def _running_total(cum: str, carry: bool = False) -> Column:
+def _running_total(cum: str, window: WindowSpec, carry: bool = False) -> Column:
     """One running total of CUMULATIVES over the per-city window.
 
     Without ``carry`` it shows only on rows where its series has a row; with
@@ -166,7 +167,7 @@ def _running_total(cum: str, carry: bool = False) -> Column:
     value, marker, null_as_zero = CUMULATIVES[cum]
     present = F.col(marker) > F.lit(0)
     contribution = F.coalesce(F.col(value), F.lit(0)) if null_as_zero else F.col(value)
-    running = F.sum(F.when(present, contribution)).over(running_window())
+    running = F.sum(F.when(present, contribution)).over(window)
     if carry:
         return F.coalesce(running, F.lit(0)).cast(VALUE_TYPES[value]).alias(cum)
     return F.when(present, running).alias(cum)
@@ -179,9 +180,12 @@ def _aligned_on_active_days(grid: DataFrame, series: list[DataFrame]) -> DataFra
     row count; Spark broadcasts each series from its measured size.
     """
     out = grid
+    window = running_window()
     for s in series:
         values = [c for c in VALUE_TYPES if c in s.columns]
-        totals = [_running_total(cum) for cum, (value, _, _) in CUMULATIVES.items() if value in s.columns]
+        totals = [
+            _running_total(cum, window) for cum, (value, _, _) in CUMULATIVES.items() if value in s.columns
+        ]
         out = out.join(s.select("day", "city_id", *values, *totals), ["day", "city_id"], "left")
     return out.select(*ALIGNED_COLUMNS)
 
@@ -209,7 +213,9 @@ def _aligned_carried(grid: DataFrame, series: list[DataFrame]) -> DataFrame:
     )
     # Cells off the grid (days before it, NULL days, unknown cities) have no
     # name: they feed the running totals and are then dropped by the explode.
-    values = merged.select("day", "city_id", "city_names", *VALUE_TYPES, *[_running_total(c, carry=True) for c in CUMULATIVES])
+    window = running_window()
+    totals = [_running_total(c, window, carry=True) for c in CUMULATIVES]
+    values = merged.select("day", "city_id", "city_names", *VALUE_TYPES, *totals)
     return values.select(
         F.explode("city_names").alias("city_name"), *[c for c in ALIGNED_COLUMNS if c != "city_name"]
     ).select(*ALIGNED_COLUMNS)
