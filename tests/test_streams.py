@@ -62,3 +62,10 @@ def test_registrations_stream_matches_batch(spark, odd):
     want = jobs.registrations(spark, odd).select("day", "city_id", "new_users")
     assert _rows(got) == _rows(want)
     assert got.where(F.col("day").isNull()).count() > 0
+
+
+def test_ride_daily_stream_on_odd_rows_one_file_per_batch(spark, odd):
+    folder, _, _ = _split_source(spark, odd, "rides", 5)
+    got = jobs.ride_daily_stream(spark, folder, max_files_per_trigger=1)
+    want = jobs.ride_daily(spark, odd).select("day", "city_id", "rides", "gross", "bonus", "minutes")
+    assert _rows(got) == _rows(want)
