@@ -77,15 +77,35 @@ def decoded_rides(rides: DataFrame) -> DataFrame:
     )
 
 
+# Rides without a bike id never match a bike. Shuffled by a NULL key they
+# would all land in one partition, so they are spread over this many values
+# of a second join key; rides with a bike id use 0.
+NULL_BIKE_SPREAD = 1024
+
+
 def rides_with_bike_city(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     """Each ride with its bike's current city; unknown bikes give a NULL city.
 
     bikes is a dimension keyed by bike_id. Spark broadcasts it when its
     measured size is below the broadcast threshold and otherwise shuffles
     both sides; a hot bike id on the ride side is split by adaptive skew-join
-    handling, which applies to the preserved side of a left join.
+    handling, which applies to the preserved side of a left join, and rides
+    without a bike id are spread by a hash of the ride's own values.
     """
-    return rides.join(bikes.select("bike_id", "city_id"), "bike_id", "left")
+    spread = F.when(
+        F.col("bike_id").isNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in rides.columns]), F.lit(NULL_BIKE_SPREAD)),
+    ).otherwise(F.lit(0))
+    # The bikes side's key is 0 for every bike, written as an expression of
+    # bike_id so that it stays a join key rather than being folded to a constant.
+    dimension = bikes.select(
+        "bike_id", "city_id", (F.col("bike_id") * F.lit(0)).alias("null_bike_spread")
+    )
+    return (
+        rides.withColumn("null_bike_spread", spread)
+        .join(dimension, ["bike_id", "null_bike_spread"], "left")
+        .drop("null_bike_spread")
+    )
 
 
 def ride_daily_base(rides: DataFrame, bikes: DataFrame) -> DataFrame:

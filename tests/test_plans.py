@@ -59,3 +59,12 @@ def test_run_day_fleet_filter_is_an_epoch_range_at_the_scan(spark, sf001):
 def test_gateway_flows_read_trades_once(spark, sf001):
     plan = _plan(jobs.gateway_flows_daily(spark, sf001))
     assert sum("FileScan parquet" in line and "trades" in line for line in plan.splitlines()) == 1
+
+
+def test_rides_without_a_bike_are_spread_in_the_bike_join(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.ride_daily(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"SortMergeJoin \[bike_id#\d+L, null_bike_spread#\d+L\]", plan)
