@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreport.llm import chat, mixing, secrets, sharding
+from cityreport.llm.duplicates import near_duplicates
+from cityreport.llm.extraction import main_text, train_extractor
+from cityreport.llm.neighbours import nearest
 from cityreport.llm.ngrams import score_column
 from cityreport.llm.quality import COUNTS, train_quality, with_quality
 from cityreport.llm.storage import read_table
@@ -79,3 +82,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.span_text(plain).cast("binary"), 256).alias("base_sha256"),
         secrets.span_text(F.col("found")).alias("spans"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return pages.select("page_id", "url", main_text("html", train_extractor()).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one.
+
+    The vectors spread evenly over all directions, where near neighbours lie apart on
+    any curve; so each query meets every stretch.
+    """
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, reach=None)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the first of each group stays."""
+    found = near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
