@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -9,15 +11,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The rows of df, computed once and kept in the session's checkpoint folder.
+def _shared_folder(session: SparkSession) -> str:
+    """The session's checkpoint folder, from `spark.checkpoint.dir`.
 
-    The folder comes from `spark.checkpoint.dir`. A session without one gets a
-    folder in its warehouse, which every executor of a cluster can reach too.
+    A session without one gets a folder in its warehouse, which every executor of
+    a cluster can reach too.
     """
-    session = df.sparkSession
     context = session.sparkContext
     if not context.getCheckpointDir():
-        folder = session.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or session.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+        context.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or session.conf.get("spark.sql.warehouse.dir") + "/checkpoints")
+    return context.getCheckpointDir()
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows of df, computed once and kept in the checkpoint folder."""
+    _shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written as a Parquet table of its own in the checkpoint folder, and read again."""
+    folder = f"{_shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
