@@ -14,16 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityreport.llm.textarrays import portions
 
 SPACE = "▁"
 # No piece continues over a space or a line feed, so a text is encoded unit by unit.
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
-CHARS_AT_ONCE = 1 << 22
-UNITS_KEPT = 1_000_000
+CHARS_AT_ONCE = 1 << 20
+# Units indexed together, and units remembered before the older half is dropped.
+UNITS_AT_ONCE = 15_000
+UNITS_KEPT = 200_000
+ROWS_AT_ONCE = 400
 _NEVER = np.int64(1) << 40
 
 
@@ -108,6 +113,7 @@ class Encoder:
         self.size = len(v.pieces)
         self.ids = {p: i for i, p in enumerate(v.pieces) if v.usable[i]}
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         used = np.flatnonzero(v.usable)
         self.used = used[np.argsort([len(v.pieces[i]) for i in used], kind="stable")]
@@ -129,7 +135,7 @@ class Encoder:
         text is merged step by step.
         """
         v = self.v
-        pairs, back = np.unique(before * self.size + after, return_inverse=True)
+        pairs, back = np.unique(before.astype(np.int64) * self.size + after, return_inverse=True)
         a, b = pairs // self.size, pairs % self.size
         apart, unsure = np.ones(len(pairs), bool), np.zeros(len(pairs), bool)
         until_a, until_b = np.full(len(pairs), _NEVER), np.full(len(pairs), _NEVER)
@@ -162,15 +168,23 @@ class Encoder:
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and piece of every occurrence of every piece in the text."""
         # Order all suffixes by as many characters as the longest piece has, doubling the length compared.
-        rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
-        while True:
+        # The first key packs as many characters as fit into 62 bits.
+        letters = np.zeros(int(codes.max()) + 1, np.int64)
+        letters[codes] = 1
+        rank = np.cumsum(letters)[codes]
+        bits = int(rank.max()).bit_length()
+        width = min(62 // bits, self.longest)
+        ahead = np.concatenate([rank, np.zeros(width, np.int64)])
+        key = np.zeros(len(codes), np.int64)
+        for place in range(width):
+            key = (key << bits) | ahead[place : place + len(codes)]
+        suffixes = np.argsort(key)
+        while width < self.longest:
+            rank = np.empty_like(key)
+            rank[suffixes] = np.cumsum(np.diff(key[suffixes], prepend=-1) != 0)
             key = rank * (len(codes) + 1)
-            key[:-width] += rank[width:] + 1
+            key[:-width] += rank[width:]
             suffixes = np.argsort(key)
-            if 2 * width >= self.longest:
-                break
-            rank = np.empty_like(rank)
-            rank[suffixes] = np.cumsum(np.diff(key[suffixes], prepend=key[suffixes[0]]) != 0)
             width *= 2
         padded = np.concatenate([codes, np.zeros(self.longest, codes.dtype)])
         low, high = np.zeros(len(self.used), np.int64), np.full(len(self.used), len(codes), np.int64)
@@ -188,7 +202,7 @@ class Encoder:
             low[some], high[some] = bounds
         count = np.maximum(high - low, 0)
         place = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
-        return suffixes[place], np.repeat(self.lengths, count), np.repeat(self.used, count)
+        return suffixes[place].astype(np.int32), np.repeat(self.lengths.astype(np.int32), count), np.repeat(self.used.astype(np.int32), count)
 
     def learn(self, names: list[str]) -> None:
         """Encode units not met before, given by their names."""
@@ -203,8 +217,8 @@ class Encoder:
         single[start[length == 1]] = True
         single[begins + lengths] = True
         odd = np.flatnonzero(~single)
-        start, length, piece = (np.concatenate(x) for x in ((start, odd), (length, np.ones_like(odd)), (piece, np.full_like(odd, -1))))
-        offset = start - np.repeat(begins, lengths + 1)[start]
+        start, length, piece = (np.concatenate(x, dtype=np.int32, casting="same_kind") for x in ((start, odd), (length, np.ones_like(odd)), (piece, np.full_like(odd, -1))))
+        offset = start - np.repeat(begins, lengths + 1).astype(np.int32)[start]
         order = np.argsort(offset)
         start, length, piece = start[order], length[order], piece[order]
         last, came = np.full(len(codes) + 1, -3, np.int64), np.zeros(len(codes) + 1, np.int64)
@@ -242,12 +256,14 @@ class Encoder:
     def encode(self, texts: Sequence[str | None]) -> Iterator[np.ndarray]:
         for some in portions(texts, CHARS_AT_ONCE):
             if len(self.known) > UNITS_KEPT:
-                self.known.clear()
+                self.known, self.older = {}, self.known
             split = list(map(unit_names, some))
             found = [list(map(self.known.get, names)) for names in split]
             new = {name for names, ids in zip(split, found, strict=True) if None in ids for name, i in zip(names, ids, strict=True) if i is None}
-            if new:
-                self.learn(list(new))
+            self.known |= {name: self.older[name] for name in new if name in self.older}
+            unmet = [name for name in new if name not in self.known]
+            for first in range(0, len(unmet), UNITS_AT_ONCE):
+                self.learn(unmet[first : first + UNITS_AT_ONCE])
             for names, ids in zip(split, found, strict=True):
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, names) if None in ids else ids), np.int32)
 
@@ -267,14 +283,29 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return _encoders[key]
 
 
-def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """Token ids (array of int) of each whole text, as SentencePiece gives them; an empty array for null and empty texts."""
+def with_tokens(rows: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """The rows with their text replaced by `tokens` (array of int) and `exact`.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoder(vocabulary).encode(texts)), index=texts.index, dtype=object)
+    Tokens are the ids that SentencePiece gives the whole text; exact tells whether
+    they decode to the same text. Null and empty texts have no tokens and are exact.
+    Existing columns named tokens or exact are replaced. An empty table gives no rows.
+    """
+    kept = [f for f in rows.schema.fields if f.name not in (text_column, "tokens", "exact")]
+    schema = T.StructType([*kept, T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("exact", T.BooleanType())])
 
-    return encode(text)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                some = batch.slice(first, ROWS_AT_ONCE)
+                texts = [t or "" for t in some.column(text_column).to_pylist()]
+                found = list(encoder.encode(texts))
+                exact = [encoder.decode(ids.tolist()) == text for ids, text in zip(found, texts, strict=True)]
+                ends = np.cumsum([0, *map(len, found)])
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([*(some.column(f.name) for f in kept), tokens, pa.array(exact)], schema.names)
+
+    return rows.select(*[f.name for f in kept], text_column).mapInArrow(encode, schema)
 
 
 def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:

@@ -13,7 +13,7 @@ from cityreport.llm.duplicates import near_duplicates
 from cityreport.llm.extraction import main_text, train_extractor
 from cityreport.llm.neighbours import nearest
 from cityreport.llm.ngrams import score_column
-from cityreport.llm.pieces import decoded, encoded, load_vocabulary
+from cityreport.llm.pieces import load_vocabulary, with_tokens
 from cityreport.llm.quality import COUNTS, train_quality, with_quality
 from cityreport.llm.storage import read_table
 from cityreport.llm.toxicity import train_toxicity
@@ -108,7 +108,5 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    vocabulary = load_vocabulary(model)
-    texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    tokens = texts.withColumn("tokens", encoded("text", vocabulary)).withColumn("restored", decoded("tokens", vocabulary))
-    return tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", (F.coalesce("text", F.lit("")) == F.col("restored")).alias("exact"))
+    found = with_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), load_vocabulary(model))
+    return found.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "exact")

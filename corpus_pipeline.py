@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cityreport.llm.duplicates import near_duplicates
 from cityreport.llm.mixing import mix, word_count
 from cityreport.llm.ngrams import score_column
-from cityreport.llm.pieces import encoded, load_vocabulary
+from cityreport.llm.pieces import load_vocabulary, with_tokens
 from cityreport.llm.secrets import redacted
 from cityreport.llm.storage import read_table, stored
 from cityreport.llm.toxicity import train_toxicity
@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    tokens = docs.withColumn("tokens", encoded("text", load_vocabulary()))
+    tokens = with_tokens(docs.select("doc_id", "lang", "source", "text"), load_vocabulary())
     return tokens.select("doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens")
 
 
