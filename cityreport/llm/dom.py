@@ -32,6 +32,7 @@ PURPOSES = {
 PURPOSE_OF = {word: i for i, words in enumerate(PURPOSES.values()) for word in words.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
+_CUT_TAG = re.compile(r"<[a-zA-Z/!?]")  # a tag that the page breaks off in
 
 
 @dataclass
@@ -69,6 +70,8 @@ class _Reader(HTMLParser):
         self.run, self.run_linked = [], 0
 
     def close(self) -> None:
+        if _CUT_TAG.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self.end_run()
 
