@@ -46,17 +46,21 @@ def city_daily_report(
 ) -> DataFrame:
     """The run day's report: one row per city plus city 0 'Unknown'.
 
-    With ``target`` the rows are also appended to that report table.
+    With ``target`` the rows are computed once, appended to that report table
+    and returned.
     """
     rows = r.city_daily_report(spark, _t(spark, source), RunClock.of(as_of), config)
     if target is not None:
+        rows = report_store.computed_once(rows)
         report_store.append_report(rows, target)
     return rows
 
 
-def city_daily_report_carry_forward(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+def city_daily_report_carry_forward(
+    spark: SparkSession, source: Source, as_of: AsOf = None, target: str | None = None
+) -> DataFrame:
     """The run day's report with running totals carried over idle days."""
-    return city_daily_report(spark, source, as_of, ReportConfig(cumulative="carry_forward"))
+    return city_daily_report(spark, source, as_of, ReportConfig(cumulative="carry_forward"), target)
 
 
 def city_daily_report_fresh_gps(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
@@ -72,15 +76,29 @@ def city_daily_report_unrounded_shares(
 
 
 def city_report_history(
-    spark: SparkSession, source: Source, as_of: AsOf = None, config: ReportConfig = ReportConfig()
+    spark: SparkSession,
+    source: Source,
+    as_of: AsOf = None,
+    config: ReportConfig = ReportConfig(),
+    target: str | None = None,
 ) -> DataFrame:
-    """The report for every day from the calendar start to the run day."""
-    return r.city_report_history(spark, _t(spark, source), RunClock.of(as_of), config)
+    """The report for every day from the calendar start to the run day.
 
+    With ``target`` the rows are computed once, written to that report table in
+    place of the sets it has for those days, and returned.
+    """
+    rows = r.city_report_history(spark, _t(spark, source), RunClock.of(as_of), config)
+    if target is not None:
+        rows = report_store.computed_once(rows)
+        report_store.replace_day(rows, target)
+    return rows
 
-def city_report_history_carry_forward(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+
+def city_report_history_carry_forward(
+    spark: SparkSession, source: Source, as_of: AsOf = None, target: str | None = None
+) -> DataFrame:
     """The backfilled report with running totals carried over idle days."""
-    return city_report_history(spark, source, as_of, ReportConfig(cumulative="carry_forward"))
+    return city_report_history(spark, source, as_of, ReportConfig(cumulative="carry_forward"), target)
 
 
 def sink_append(
@@ -404,7 +422,7 @@ def filter_date_between(
 def join_left_lookup(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Each ride with its bike's current city."""
     t = _t(spark, source)
-    return m.rides_with_bike_city(t.rides.select("ride_id", "bike_id"), t.bikes).select(
+    return m.rides_with_bike_city(t.rides.select("ride_id", "bike_id"), t.bikes, "ride_id").select(
         "ride_id", "bike_id", "city_id"
     )
 

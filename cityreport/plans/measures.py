@@ -83,18 +83,19 @@ def decoded_rides(rides: DataFrame) -> DataFrame:
 NULL_BIKE_SPREAD = 1024
 
 
-def rides_with_bike_city(rides: DataFrame, bikes: DataFrame) -> DataFrame:
+def rides_with_bike_city(rides: DataFrame, bikes: DataFrame, spread_by: str) -> DataFrame:
     """Each ride with its bike's current city; unknown bikes give a NULL city.
 
     bikes is a dimension keyed by bike_id. Spark broadcasts it when its
     measured size is below the broadcast threshold and otherwise shuffles
     both sides; a hot bike id on the ride side is split by adaptive skew-join
     handling, which applies to the preserved side of a left join, and rides
-    without a bike id are spread by a hash of the ride's own values.
+    without a bike id are spread by a hash of ``spread_by``, a column that the
+    caller reads anyway and that differs from ride to ride.
     """
     spread = F.when(
         F.col("bike_id").isNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in rides.columns]), F.lit(NULL_BIKE_SPREAD)),
+        F.pmod(F.xxhash64(spread_by), F.lit(NULL_BIKE_SPREAD)),
     ).otherwise(F.lit(0))
     # The bikes side's key is 0 for every bike, written as an expression of
     # bike_id so that it stays a join key rather than being folded to a constant.
@@ -113,6 +114,7 @@ def ride_daily_base(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     r = rides_with_bike_city(
         valid_rides(rides).select("bike_id", "start_epoch", "amount", "discount", "duration_s"),
         bikes,
+        "start_epoch",
     )
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.count("amount").alias("rides"),
@@ -433,12 +435,24 @@ def first_day_rides(rides: DataFrame, riders: DataFrame) -> DataFrame:
     return r.join(u, ["user_id", "day"], "inner").select("ride_id", "user_id", "day", "city_id", "amount")
 
 
-def same_day_activation(rides: DataFrame, riders: DataFrame) -> DataFrame:
+def same_day_activation(
+    rides: DataFrame, riders: DataFrame, days: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
     """Riders who rode on their sign-up day, per (day, home city), with counted rides.
 
+    With ``days`` (first and last) only those days are computed; both scans then
+    read only rides and sign-ups of that time.
+
     Rides are first reduced to one row per (user, day) map-side, which
     combines a shared account's many rides before the join.
     """
+    if days is not None:
+        first, end = (dt.datetime.combine(d, dt.time()) for d in (days[0], days[1] + dt.timedelta(days=1)))
+        registered = F.col("registered_at")
+        rides = rides_in_days(rides, *days)
+        riders = riders.where(
+            (registered >= F.lit(str(first)).cast("timestamp_ntz")) & (registered < F.lit(str(end)).cast("timestamp_ntz"))
+        )
     per_user_day = (
         valid_rides(rides)
         .groupBy("user_id", epoch_day("start_epoch").alias("day"))
@@ -460,7 +474,7 @@ def unpaid_rides_with_city(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     unpaid = rides.where(F.col("status") == F.lit(UNPAID_RIDE)).select(
         "ride_id", "user_id", "bike_id", "amount"
     )
-    return rides_with_bike_city(unpaid, bikes)
+    return rides_with_bike_city(unpaid, bikes, "ride_id")
 
 
 def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
@@ -522,64 +536,27 @@ def unpaid_debt_rides(rides: DataFrame, ride_payments: DataFrame, bikes: DataFra
 
 def daily_distinct_riders(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     """Distinct riders and valid rides per (start day, bike city)."""
-    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes)
+    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch")
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.count_distinct("user_id").alias("riders"), F.count(F.lit(1)).alias("valid_rides")
     )
 
 
-# Groups whose estimated rider count is below this are counted exactly: there a
-# single sketch collision would already be a large relative error, and the
-# exact count touches few rows.
-EXACT_RIDERS_BELOW = 250
+# A theta sketch keeps 2**14 hashed riders per group: smaller groups are counted
+# exactly, larger ones with a standard error of 0.8%.
+RIDER_SKETCH_LOG_SIZE = 14
 
 
-def daily_distinct_riders_approx(
-    rides: DataFrame, bikes: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_RIDERS_BELOW
-) -> DataFrame:
+def daily_distinct_riders_approx(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     """Estimated distinct riders per (start day, bike city), with exact valid rides.
 
-    Large groups use a HyperLogLog++ sketch with relative standard deviation
-    ``rsd``, merged map-side, so no rider list is ever shuffled for them.
-    Groups the sketch puts below ``exact_below`` riders are recounted
-    exactly from their own rides; the list of such groups is at most one row
-    per (day, city), so it is broadcast to select those rides, first by day
-    (before the bike join) and then by city.
+    Sketches are merged map-side, so no rider list is shuffled. A group whose
+    rides all lack a rider counts 0.
     """
-    valid = valid_rides(rides).select("user_id", "bike_id", epoch_day("start_epoch").alias("day"))
-    r = rides_with_bike_city(valid, bikes)
-    sketch = r.groupBy("day", "city_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"), F.count(F.lit(1)).alias("valid_rides")
-    )
-    small = sketch.where(F.col("estimate") < F.lit(exact_below)).select(
-        F.col("day").alias("small_day"), F.col("city_id").alias("small_city")
-    )
-    # Only rides of days with a small group are read again, and they are cut
-    # down to those days before the bike join, so the recount shuffles few rows.
-    small_days = small.select(F.col("small_day").alias("candidate_day")).distinct()
-    candidates = valid.join(
-        F.broadcast(small_days), valid["day"].eqNullSafe(small_days["candidate_day"]), "left_semi"
-    )
-    in_small_days = rides_with_bike_city(candidates, bikes)
-    in_small = in_small_days.join(
-        F.broadcast(small),
-        in_small_days["day"].eqNullSafe(small["small_day"])
-        & in_small_days["city_id"].eqNullSafe(small["small_city"]),
-        "left_semi",
-    )
-    exact = in_small.groupBy(F.col("day").alias("exact_day"), F.col("city_id").alias("exact_city")).agg(
-        F.count_distinct("user_id").alias("exact")
-    )
-    joined = sketch.join(
-        exact,
-        sketch["day"].eqNullSafe(exact["exact_day"]) & sketch["city_id"].eqNullSafe(exact["exact_city"]),
-        "left",
-    )
-    return joined.select(
-        "day",
-        "city_id",
-        F.coalesce(F.col("exact"), F.col("estimate")).alias("riders_approx"),
-        "valid_rides",
+    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch")
+    return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", RIDER_SKETCH_LOG_SIZE)).alias("riders_approx"),
+        F.count(F.lit(1)).alias("valid_rides"),
     )
 
 

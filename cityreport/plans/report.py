@@ -126,12 +126,15 @@ def ride_allocations(
     )
 
 
-def daily_series(tables: Tables, clock: RunClock, config: ReportConfig) -> list[DataFrame]:
+def daily_series(
+    tables: Tables, clock: RunClock, config: ReportConfig, start: dt.date, end: dt.date
+) -> list[DataFrame]:
     """Every series of the report as daily values per (day, city_id), no running totals.
 
     The four gateway flows come from one conditional aggregate over trades;
     subscription sales have their own scan, whose filter (type 6, status 1)
-    and three columns reach the Parquet reader.
+    and three columns reach the Parquet reader. Activation has no running
+    total, so only the days from start to end are computed for it.
     """
     flows = list(m.GATEWAY_FLOWS)
     sums = m.trade_flow_sums(tables.trades, flows)
@@ -153,7 +156,7 @@ def daily_series(tables: Tables, clock: RunClock, config: ReportConfig) -> list[
         m.active_fleet(tables.bikes, clock, config.gps_rule),
         gateways,
         m.registrations_daily(tables.riders).withColumn("registration_row", F.lit(1)),
-        m.same_day_activation(tables.rides, tables.riders),
+        m.same_day_activation(tables.rides, tables.riders, (start, end)),
         m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes).withColumn("debt_row", F.lit(1)),
     ]
 
@@ -240,7 +243,7 @@ def aligned_series(
     start = config.calendar_start if start is None else start
     end = clock.day if end is None else end
     grid = m.city_day_grid(spark, tables.cities, start, end)
-    series = daily_series(tables, clock, config)
+    series = daily_series(tables, clock, config, start, end)
     if config.cumulative == "carry_forward":
         return _aligned_carried(grid, series)
     return _aligned_on_active_days(grid, series)

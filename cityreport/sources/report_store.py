@@ -59,6 +59,12 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_scratch_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows saved to the shared scratch folder, so that writing and returning them compute them once."""
+    shared_scratch_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _report_frame(df: DataFrame) -> DataFrame:
     return df.select(*REPORT_COLUMNS)
 

@@ -68,3 +68,14 @@ def test_rides_without_a_bike_are_spread_in_the_bike_join(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"SortMergeJoin \[bike_id#\d+L, null_bike_spread#\d+L\]", plan)
+
+
+def test_activation_scan_is_cut_to_the_report_days(spark, sf0001):
+    plan = _plan(jobs.city_daily_report(spark, sf0001))
+    assert "GreaterThanOrEqual(start_epoch," in plan
+    assert "GreaterThanOrEqual(registered_at," in plan
+
+
+def test_ride_share_reads_no_spare_columns(spark, sf0001):
+    plan = _plan(jobs.ride_share(spark, sf0001))
+    assert "discount" not in plan and "duration_s" not in plan

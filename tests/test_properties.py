@@ -20,7 +20,7 @@ def test_sketch_count_is_within_five_percent_on_a_large_group(spark):
     rides = t.rides.withColumn("start_epoch", F.lit(1719705600).cast("bigint"))
     bikes = t.bikes.withColumn("city_id", F.lit(1).cast("bigint"))
     # Rides on unknown bikes form a second group with a NULL city.
-    approx = {r["city_id"]: r for r in m.daily_distinct_riders_approx(rides, bikes, exact_below=0).collect()}
+    approx = {r["city_id"]: r for r in m.daily_distinct_riders_approx(rides, bikes).collect()}
     exact = {r["city_id"]: r for r in m.daily_distinct_riders(rides, bikes).collect()}
     assert set(approx) == set(exact) == {1, None}
     for city, want in exact.items():
