@@ -197,6 +197,17 @@ def run_stamp_as_written(spark: SparkSession, source: Source, as_of: AsOf = None
     )
 
 
+def report_table_audit(
+    spark: SparkSession, source: str, as_of: AsOf = None, report: str | None = None
+) -> DataFrame:
+    """Days in a report table with a missing, partial or repeated set of city rows.
+
+    ``report`` is the table's folder; by default the source's own ``city_reports.parquet``.
+    """
+    stored = spark.read.parquet(report or f"{source}/city_reports.parquet").select("day", "city_id")
+    return m.report_table_audit(spark, stored, _t(spark, source).cities, CALENDAR_START, RunClock.of(as_of).day)
+
+
 def date_spine(
     spark: SparkSession,
     source: Source,
@@ -351,6 +362,11 @@ def gateway_flows_daily(spark: SparkSession, source: Source, as_of: AsOf = None)
     return m.gateway_flows_daily(_t(spark, source).trades)
 
 
+def gateway_refund_rate(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Refunds over sales per city and month for PayTabs and Stripe."""
+    return m.gateway_refund_rate(_t(spark, source).trades)
+
+
 def filter_equal_and(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Successful subscription sales (trade type 6, status 1)."""
     return m.subscription_sales(_t(spark, source).trades)

@@ -363,6 +363,24 @@ def trade_flow_sums(trades: DataFrame, flows: list[str]) -> DataFrame:
     )
 
 
+def gateway_refund_rate(trades: DataFrame) -> DataFrame:
+    """Sales, refunds and refunds / sales per (month, trade city) for each gateway.
+
+    A month is its first day. Sums are 0 where there is nothing to sum, and a rate
+    is NULL where sales are 0.
+    """
+    month = F.trunc("day", "month").alias("month")
+    sums = trade_flow_sums(trades, list(GATEWAY_FLOWS)).groupBy(month, "city_id").agg(
+        *[F.coalesce(F.sum(f"{name}_sum"), F.lit(0)).cast("decimal(38,2)").alias(name) for name in GATEWAY_FLOWS]
+    )
+    columns: list[Column | str] = ["month", "city_id"]
+    for gateway in ("paytabs", "stripe"):
+        sales, refunds = f"{gateway}_sales", f"{gateway}_refunds"
+        rate = F.try_divide(F.col(refunds).cast("double"), F.col(sales).cast("double"))
+        columns += [sales, refunds, rate.alias(f"{gateway}_refund_rate")]
+    return sums.select(*columns)
+
+
 def _flow_columns(name: str, window: Window) -> list[Column]:
     """The flow's daily value and running total, NULL where the flow has no row."""
     present = F.col(f"{name}_rows") > F.lit(0)
@@ -571,6 +589,31 @@ def cities_with_unknown(spark: SparkSession, cities: DataFrame) -> DataFrame:
     return cities.select("city_id", "city_name").unionByName(sentinel).distinct()
 
 
+def report_table_audit(
+    spark: SparkSession, stored: DataFrame, cities: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Days whose stored report rows miss or repeat cities, with the counts of each.
+
+    Checked are all days from start to end and every other day stored. A full set
+    has one row per report city; a city that is no longer listed may be there once.
+    """
+    listed = cities_with_unknown(spark, cities).groupBy("city_id").agg(F.count(F.lit(1)).alias("times"))
+    expected = listed.count()
+    rows = stored.groupBy("day", "city_id").agg(F.count(F.lit(1)).alias("n")).join(listed, "city_id", "left")
+    found = rows.groupBy("day").agg(
+        F.sum("n").alias("stored_rows"),
+        F.count("times").alias("present"),
+        F.count_if(F.col("n") > F.coalesce("times", F.lit(1))).alias("repeated"),
+    )
+    days = calendar_days(spark, start, end).join(found, "day", "full")
+    return days.select(
+        "day",
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+        (F.lit(expected) - F.coalesce("present", F.lit(0))).cast("bigint").alias("missing_cities"),
+        F.coalesce("repeated", F.lit(0)).alias("repeated_cities"),
+    ).where("missing_cities > 0 or repeated_cities > 0")
+
+
 def city_day_grid(spark: SparkSession, cities: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Every day from start to end for every report city.
 
