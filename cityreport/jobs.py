@@ -454,66 +454,54 @@ def scan_tables(spark: SparkSession, source: Source, as_of: AsOf = None) -> Data
 # --- streams -------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, updates: DataFrame, name: str, target: str | None,
-                checkpoint: str | None, columns: list[str]) -> DataFrame:
-    from cityreport.sources.report_store import new_table_path
-    from cityreport.streaming.daily_totals import read_upserted, start_upserting
-
-    target = target or new_table_path(spark, name)
-    checkpoint = checkpoint or new_table_path(spark, f"{name}-checkpoint")
-    query = start_upserting(updates, target, checkpoint, available_now=True)
+def _run_stream(spark: SparkSession, updates: DataFrame, name: str, target: str | None) -> DataFrame:
+    from cityreport.streaming.daily_totals import read_maintained, start_maintaining
+
+    target = target or report_store.new_table_path(spark, name)
+    query = start_maintaining(updates, target)
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_upserted(spark, target, columns)
+    return read_maintained(spark, target, updates.schema)
 
 
 def ride_daily_stream(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily ride totals per bike city maintained from rides read as a stream.
 
-    Processes every file available now (and resumes from ``checkpoint`` when
-    given), then returns the maintained table.
+    Processes every file available now, after those an earlier run on the same
+    ``target`` has read, then returns the maintained table.
     """
     from cityreport.streaming.daily_totals import read_table_stream, ride_daily_updates
 
     rides = read_table_stream(spark, source, "rides", max_files_per_trigger)
     updates = ride_daily_updates(rides, _t(spark, source).bikes)
-    return _run_stream(spark, updates, "ride-daily-stream", target, checkpoint,
-                       ["day", "city_id", "rides", "gross", "bonus", "minutes"])
+    return _run_stream(spark, updates, "ride-daily-stream", target)
 
 
 def gateway_flows_stream(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily PayTabs and Stripe sales and refunds per trade city, from trades read as a stream."""
     from cityreport.streaming.daily_totals import gateway_flow_updates, read_table_stream
 
     trades = read_table_stream(spark, source, "trades", max_files_per_trigger)
-    return _run_stream(spark, gateway_flow_updates(trades), "gateway-flows-stream", target, checkpoint,
-                       ["day", "city_id", "paytabs_sales", "paytabs_refunds", "stripe_sales",
-                        "stripe_refunds"])
+    return _run_stream(spark, gateway_flow_updates(trades), "gateway-flows-stream", target)
 
 
 def registrations_stream(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New riders per sign-up day and home city, from riders read as a stream."""
     from cityreport.streaming.daily_totals import read_table_stream, registration_updates
 
     riders = read_table_stream(spark, source, "riders", max_files_per_trigger)
-    return _run_stream(spark, registration_updates(riders), "registrations-stream", target,
-                       checkpoint, ["day", "city_id", "new_users"])
+    return _run_stream(spark, registration_updates(riders), "registrations-stream", target)

@@ -1,11 +1,12 @@
 """Daily report series maintained from tables read as streams.
 
-Each job keeps running per-(day, city) totals in Spark's state store and, on
-every micro-batch, writes the groups that changed into a day-partitioned
-Parquet table. Late rows simply update their own day's group. The state
-store and the source offsets live in the query's checkpoint folder, so a
-stopped query resumes where it left off; a replayed batch rewrites the same
-totals, so the table never double counts.
+Each job keeps running per-(day, city) totals in Spark's state store. Every
+micro-batch writes the groups that it changed, with their new totals, into a
+folder of its own, ``<target>/batch=<number>``; readers take each group from
+its latest batch. No batch touches another's folder, and a batch repeated
+after a stop rewrites only its own, so a stop at any moment loses and repeats
+nothing. The state store and the source offsets live in
+``<target>/_checkpoint``, which ties the batch numbers to their table.
 
 The state holds one row per (day, city) ever seen, which grows with the
 calendar and the number of cities, not with the number of rows streamed.
@@ -18,11 +19,11 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cityreport.functions.time import date_of, epoch_day
 from cityreport.plans import measures as m
-from cityreport.sources.report_store import shared_scratch_dir
 from cityreport.sources.schemas import TABLE_SCHEMAS, TOTAL
 
 
@@ -47,7 +48,7 @@ def read_table_stream(
 def ride_daily_updates(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     """Streaming ride totals per (start day, bike city); bikes is a static lookup."""
     valid = m.valid_rides(rides).select("bike_id", "start_epoch", "amount", "discount", "duration_s")
-    joined = valid.join(bikes.select("bike_id", "city_id"), "bike_id", "left")
+    joined = m.rides_with_bike_city(valid, bikes, "start_epoch")
     agg = joined.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.count("amount").alias("rides"),
         F.sum("amount").cast(TOTAL).alias("gross"),
@@ -80,61 +81,19 @@ def registration_updates(riders: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_day(updates: DataFrame, path: str, key: str = "city_id") -> None:
-    """Replace the rows of ``updates``' (day, key) pairs in a day-partitioned table.
-
-    Only the days present in ``updates`` are rewritten: their other rows are
-    kept, the updated pairs replaced. NULL days and keys are groups like any
-    other. The merged rows are checkpointed before the overwrite, because
-    they are read from the folders being replaced.
-    """
-    spark = updates.sparkSession
-    try:
-        existing = spark.read.schema(updates.schema).parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is not None:
-        touched_days = updates.select("day").distinct()
-        same_day = existing.join(touched_days, existing["day"].eqNullSafe(touched_days["day"]), "left_semi")
-        keys = updates.select(F.col("day").alias("_day"), F.col(key).alias("_key"))
-        kept = same_day.join(
-            keys,
-            same_day["day"].eqNullSafe(keys["_day"]) & same_day[key].eqNullSafe(keys["_key"]),
-            "left_anti",
-        )
-        merged = kept.unionByName(updates).checkpoint()
-    else:
-        merged = updates
-    (
-        merged.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+def write_batch(changed: DataFrame, target: str, batch_id: int) -> None:
+    """Write a batch's changed groups as one file in the batch's own folder, replacing an earlier try."""
+    changed.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
 
-def start_upserting(
-    updates: DataFrame,
-    target: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
+def start_maintaining(
+    updates: DataFrame, target: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregate, writing each batch's changed groups into ``target``."""
-    spark = updates.sparkSession
-    shared_scratch_dir(spark)
-    columns = updates.columns
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used several times by the merge; saving it once to the
-        # shared checkpoint folder runs the stateful aggregate only once.
-        upsert_by_day(batch.select(*columns).checkpoint(), target)
-
+    """Run a streaming aggregate into ``target``, resuming where an earlier run on it stopped."""
     writer = (
         updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .option("checkpointLocation", os.path.join(target, "_checkpoint"))
+        .foreachBatch(lambda changed, batch_id: write_batch(changed, target, batch_id))
     )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -143,6 +102,14 @@ def start_upserting(
     return writer.start()
 
 
-def read_upserted(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The maintained table with its columns in their declared order."""
-    return spark.read.parquet(target).select(*columns)
+def read_maintained(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The maintained (day, city_id) rows, each as its latest batch left it; none before the first batch."""
+    try:
+        batches = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    values = F.struct(*[c for c in schema.names if c not in ("day", "city_id")])
+    latest = batches.groupBy("day", "city_id").agg(F.max_by(values, "batch").alias("latest"))
+    return latest.select("day", "city_id", "latest.*").select(*schema.names)

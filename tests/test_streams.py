@@ -38,12 +38,11 @@ def _split_source(spark, sf_dir: str, stream_table: str, parts: int, upto: int |
 def test_ride_daily_stream_matches_batch_across_batches_and_a_restart(spark, sf001):
     folder, staging, files = _split_source(spark, sf001, "rides", 6, upto=3)
     target = new_table_path(spark, "ride-daily")
-    checkpoint = new_table_path(spark, "ride-daily-ckpt")
-    jobs.ride_daily_stream(spark, folder, target, checkpoint, max_files_per_trigger=1)
+    jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=1)
     # The rest of the rides arrive; the restarted query resumes from its checkpoint.
     for f in files[3:]:
         os.link(os.path.join(staging, f), os.path.join(folder, "rides.parquet", f))
-    got = jobs.ride_daily_stream(spark, folder, target, checkpoint, max_files_per_trigger=2)
+    got = jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=2)
     want = jobs.ride_daily(spark, sf001).select("day", "city_id", "rides", "gross", "bonus", "minutes")
     assert _rows(got) == _rows(want)
 
@@ -69,3 +68,29 @@ def test_ride_daily_stream_on_odd_rows_one_file_per_batch(spark, odd):
     got = jobs.ride_daily_stream(spark, folder, max_files_per_trigger=1)
     want = jobs.ride_daily(spark, odd).select("day", "city_id", "rides", "gross", "bonus", "minutes")
     assert _rows(got) == _rows(want)
+
+
+def test_a_batch_repeated_after_a_stop_restores_its_groups(spark, odd):
+    folder, _, _ = _split_source(spark, odd, "rides", 3)
+    target = new_table_path(spark, "ride-daily")
+    want = _rows(jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=1))
+    # As a stop before the last batch's end leaves it: not committed, its folder without the rows.
+    commits = os.path.join(target.removeprefix("file:"), "_checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    batch = os.path.join(target, f"batch={last}")
+    schema = spark.read.parquet(batch).schema
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch)
+    assert _rows(jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=1)) == want
+
+
+def test_streams_of_no_rows_and_of_undated_rows(spark, odd):
+    riders = spark.read.parquet(os.path.join(odd, "riders.parquet"))
+    undated = riders.withColumn("registered_at", F.lit(None).cast("timestamp_ntz"))
+    for rows, groups in ((riders.limit(0), 0), (undated, riders.select("city_id").distinct().count())):
+        folder = tempfile.mkdtemp(prefix="cityreport-stream-")
+        rows.write.parquet(os.path.join(folder, "riders.parquet"))
+        got = jobs.registrations_stream(spark, folder)
+        assert dict(got.dtypes)["day"] == "date"
+        assert got.count() == groups
