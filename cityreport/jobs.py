@@ -208,6 +208,11 @@ def report_table_audit(
     return m.report_table_audit(spark, stored, _t(spark, source).cities, CALENDAR_START, RunClock.of(as_of).day)
 
 
+def report_reconciliation(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Company-wide daily figures beside what the city report shows of them."""
+    return r.report_reconciliation(spark, _t(spark, source), RunClock.of(as_of))
+
+
 def date_spine(
     spark: SparkSession,
     source: Source,

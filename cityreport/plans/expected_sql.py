@@ -536,3 +536,31 @@ GATEWAY_FLOWS_STREAM_SQL = (
 )
 
 REGISTRATIONS_STREAM_SQL = "WITH " + _REGISTRATIONS + " SELECT day, city_id, new_users FROM registrations"
+
+REPORT_RECONCILIATION_SQL = "WITH history AS (" + CITY_REPORT_HISTORY_SQL + ")," + _DAY_TOTALS + "," + _DEBT + """,
+facts AS (
+  SELECT DATE '1970-01-01' + CAST(floor(start_epoch / 86400) AS INTEGER) AS day,
+         unnest(['rides', 'bonus_paid', 'revenue']) AS figure,
+         unnest([CAST(CASE WHEN amount IS NULL THEN 0 ELSE 1 END AS DECIMAL(38,6)), discount, amount]) AS v
+  FROM rides WHERE status <> 5
+  UNION ALL SELECT day, 'revenue', -debt FROM ride_debt
+  UNION ALL SELECT day, 'revenue', -day_total FROM subscription_day
+  UNION ALL SELECT day, 'revenue', day_total FROM plan_day
+  UNION ALL SELECT day, 'subscription_revenue', day_total FROM subscription_day
+  UNION ALL SELECT CAST(traded_at AS DATE), CASE gateway WHEN 26 THEN 'paytabs_net' ELSE 'stripe_net' END,
+         CASE status WHEN 4 THEN -paid_amount ELSE paid_amount END
+  FROM trades WHERE gateway IN (6, 26) AND (status = 4 OR status = 1 AND (gateway = 6 OR trade_type IN (1, 2, 6, 7)))
+  UNION ALL SELECT CAST(registered_at AS DATE), 'new_users', 1 FROM riders),
+shown AS (
+  SELECT day, unnest(['rides', 'bonus_paid', 'revenue', 'subscription_revenue', 'paytabs_net', 'stripe_net', 'new_users']) AS figure,
+         unnest([CAST(rides AS DECIMAL(38,6)), bonus_paid, revenue, subscription_revenue, paytabs_net, stripe_net, new_users]) AS v
+  FROM history),
+both_sides AS (
+  SELECT day, figure, v AS total, 0 AS reported FROM facts
+  UNION ALL SELECT day, figure, 0, v FROM shown
+  UNION ALL SELECT NULL, figure, 0, 0 FROM shown)
+SELECT day, figure, CAST(coalesce(sum(total), 0) AS DECIMAL(38,6)) AS total,
+       CAST(coalesce(sum(reported), 0) AS DECIMAL(38,6)) AS reported,
+       CAST(coalesce(sum(total), 0) - coalesce(sum(reported), 0) AS DECIMAL(38,6)) AS unreported
+FROM both_sides WHERE day IS NULL OR day BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+GROUP BY day, figure"""

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from cityreport.config import ReportConfig, RunClock
 from cityreport.functions.numeric import figure, ratio, rounded_ratio, zero_if_null
-from cityreport.functions.time import run_timestamp
-from cityreport.operators.series import running_window
+from cityreport.functions.time import epoch_day, run_timestamp
+from cityreport.operators.series import calendar_days, running_window
 from cityreport.plans import measures as m
-from cityreport.sources.schemas import REPORT_COLUMNS
+from cityreport.sources.schemas import FIGURE, REPORT_COLUMNS
 from cityreport.sources.tables import Tables
 
 # Columns of the aligned, not yet zero-filled, series.
@@ -410,3 +410,59 @@ def grid_figures(
     """Selected report figures on the full grid (calendar start to run day)."""
     aligned = aligned_series(spark, tables, clock, config)
     return aligned.select("day", "city_id", *columns)
+
+
+# Company-wide figures, from day totals of all facts.
+COMPANY_FIGURES = {
+    "rides": "rides",
+    "bonus_paid": "bonus",
+    "revenue": "gross - debt - (subscriptions - plan_value)",
+    "subscription_revenue": "subscriptions",
+    "paytabs_net": "paytabs_sales - paytabs_refunds",
+    "stripe_net": "stripe_sales - stripe_refunds",
+    "new_users": "new_users",
+}
+
+
+def report_reconciliation(
+    spark: SparkSession, tables: Tables, clock: RunClock, config: ReportConfig = ReportConfig()
+) -> DataFrame:
+    """Each day's company-wide figures beside the sums of the city report, and what the report leaves out.
+
+    A NULL day holds undated facts, which the report never shows. All parts are day
+    or (day, city) totals, stacked and summed by day, so NULL days need no join.
+    """
+    rides = m.valid_rides(tables.rides).groupBy(epoch_day("start_epoch").alias("day")).agg(
+        F.count("amount").alias("rides"), F.sum("amount").alias("gross"), F.sum("discount").alias("bonus")
+    )
+    flows = [F.col(f"{name}_sum").alias(name) for name in m.GATEWAY_FLOWS]
+    shown = city_report_history(spark, tables, clock, config)
+    parts = [
+        rides,
+        m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes).select("day", "debt"),
+        m.subscription_day_totals(tables.trades).select("day", F.col("day_total").alias("subscriptions")),
+        m.plan_day_totals(tables.plan_purchases, tables.plans).select("day", F.col("day_total").alias("plan_value")),
+        m.trade_flow_sums(tables.trades, list(m.GATEWAY_FLOWS)).select("day", *flows),
+        m.registrations_daily(tables.riders).select("day", "new_users"),
+        shown.select("day", *[F.col(name).alias(f"shown_{name}") for name in COMPANY_FIGURES]),
+        spark.range(1).select(F.lit(None).cast("date").alias("day")),
+    ]
+    stacked = calendar_days(spark, config.calendar_start, clock.day)
+    for part in parts:
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    on_calendar = F.col("day").isNull() | F.col("day").between(F.lit(config.calendar_start), F.lit(clock.day))
+    values = [c for c in stacked.columns if c != "day"]
+    sums = stacked.where(on_calendar).groupBy("day").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(FIGURE).alias(c) for c in values]
+    )
+    figures = [
+        F.struct(
+            F.lit(name).alias("figure"),
+            F.expr(total).cast(FIGURE).alias("total"),
+            F.col(f"shown_{name}").alias("reported"),
+        )
+        for name, total in COMPANY_FIGURES.items()
+    ]
+    return sums.select("day", F.inline(F.array(*figures))).withColumn(
+        "unreported", (F.col("total") - F.col("reported")).cast(FIGURE)
+    )

@@ -55,6 +55,7 @@ CASES = {
     "gateway_net": (jobs.gateway_net, sql.GATEWAY_NET_SQL),
     "unit_economics": (jobs.unit_economics, sql.UNIT_ECONOMICS_SQL),
     "activation_funnel": (jobs.activation_funnel, sql.ACTIVATION_FUNNEL_SQL),
+    "report_reconciliation": (jobs.report_reconciliation, sql.REPORT_RECONCILIATION_SQL),
     "city_daily_report": (jobs.city_daily_report, sql.CITY_DAILY_REPORT_SQL),
     "city_report_history": (jobs.city_report_history, sql.CITY_REPORT_HISTORY_SQL),
     "city_daily_report_fresh_gps": (jobs.city_daily_report_fresh_gps, sql.CITY_DAILY_REPORT_FRESH_GPS_SQL),
