@@ -502,22 +502,17 @@ def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) ->
     Written as an inner join plus an anti join rather than one outer join:
     adaptive skew handling can split either side of an inner join, so a
     ride with a very large number of payments is spread over many tasks.
+    The bike's city is looked up once, after both.
     """
-    unpaid = unpaid_rides_with_city(rides, bikes)
+    unpaid = rides.where(F.col("status") == F.lit(UNPAID_RIDE)).select("ride_id", "user_id", "bike_id")
     pay = ride_payments.select("payment_id", "ride_id", "user_id", "created_at", "debit")
-    cols = ["ride_id", "user_id", "bike_id", "city_id", "payment_id", "created_at", "debit"]
-    matched = unpaid.join(pay, ["ride_id", "user_id"], "inner").select(*cols)
+    matched = unpaid.join(pay, ["ride_id", "user_id"], "inner")
     paid_keys = pay.select("ride_id", "user_id").distinct()
-    unmatched = unpaid.join(paid_keys, ["ride_id", "user_id"], "left_anti").select(
-        "ride_id",
-        "user_id",
-        "bike_id",
-        "city_id",
-        F.lit(None).cast("bigint").alias("payment_id"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-        F.lit(None).cast("decimal(18,2)").alias("debit"),
+    unmatched = unpaid.join(paid_keys, ["ride_id", "user_id"], "left_anti")
+    pairs = matched.unionByName(unmatched, allowMissingColumns=True)
+    return rides_with_bike_city(pairs, bikes, "ride_id").select(
+        "ride_id", "user_id", "bike_id", "city_id", "payment_id", "created_at", "debit"
     )
-    return matched.unionByName(unmatched)
 
 
 def ride_debt_daily(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
