@@ -48,7 +48,7 @@ def shared_scratch_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="cityreport-checkpoints-"))
     return sc.getCheckpointDir()

@@ -21,6 +21,9 @@ from cityreport.sources.schemas import TABLE_SCHEMAS
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
+# Tables that don't grow with the number of rides.
+SMALL_TABLES = ("cities", "plans")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in an incompatible type."""
@@ -33,8 +36,8 @@ class JdbcSource:
     table_names maps our table names to the database's (for example
     ``{"rides": "ride_log"}``) and column_names maps, per table, the
     database's column names to ours. partitioning gives, per table, the
-    numeric column, bounds and partition count of a parallel read; tables
-    without an entry are read in one partition.
+    numeric column, bounds and partition count of a parallel read. Only cities
+    and plans, which stay small, may go without: they are read in one partition.
     """
 
     url: str
@@ -112,6 +115,8 @@ def read_raw(spark: SparkSession, source: str | JdbcSource, name: str) -> DataFr
                 numPartitions=num,
                 properties=source.properties,
             )
+        elif name not in SMALL_TABLES:
+            raise ValueError(f"table {name!r} grows with the business: give its JDBC source a partitioning entry")
         else:
             df = spark.read.jdbc(source.url, db_table, properties=source.properties)
         for theirs, ours in source.column_names.get(name, {}).items():

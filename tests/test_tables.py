@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cityreport import jobs
 from cityreport.sources.schemas import TABLE_SCHEMAS
-from cityreport.sources.tables import SchemaMismatch, Tables, conform, load_table
+from cityreport.sources.tables import JdbcSource, SchemaMismatch, Tables, conform, load_table
 
 
 def test_every_table_loads_with_its_declared_schema(spark, sf001):
@@ -55,3 +55,8 @@ def test_catalog_source_gives_the_same_report(spark, sf0001):
     from_catalog = jobs.city_daily_report(spark, "catalog:global_temp")
     from_files = jobs.city_daily_report(spark, sf0001)
     assert sorted(map(tuple, from_catalog.collect())) == sorted(map(tuple, from_files.collect()))
+
+
+def test_a_growing_table_is_not_read_over_one_connection(spark):
+    with pytest.raises(ValueError, match="partitioning"):
+        load_table(spark, JdbcSource("jdbc:none"), "rides")
