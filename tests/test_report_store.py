@@ -67,7 +67,7 @@ def test_replace_day_keeps_other_days_and_is_idempotent(spark, sf001):
 def test_catch_up_appends_whole_days_and_resumes(spark, sf001):
     target = _target("report")
     start_run = dt.datetime(2024, 1, 6, 22, 0)
-    # A first run that stopped after 2024-01-03: the table holds whole days only.
+    # An earlier run, up to 2024-01-03.
     partial = jobs.city_report_catch_up(spark, sf001, target, dt.datetime(2024, 1, 3, 22, 0))
     assert sorted({r["day"] for r in partial.collect()}) == [dt.date(2024, 1, d) for d in (1, 2, 3)]
 
