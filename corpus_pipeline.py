@@ -24,9 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score_column(model, "text") < 0.5)
 
 
+# Texts of a corpus are near copies from this similarity on, in per cent.
+NEAR = 80
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, and one row of each id; documents without an id stay."""
-    heads = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    heads = near_duplicates(docs, percent=NEAR).where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.where("doc_id is not null").join(heads, "doc_id", "left_semi")
     columns = [F.col(c) for c in docs.columns]
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), F.xxhash64(*columns)))

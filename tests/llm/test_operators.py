@@ -76,7 +76,7 @@ def test_extraction_finds_articles_in_new_layouts():
     assert article_texts([html, None, "", "<p"], trees) == [f"A & B\n\n{body}end\n\n{body.strip()}", "", "", ""]
 
 
-def _plain_groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+def _plain_groups(rows: list[tuple[int, str | None]], percent: int = 85) -> dict[int, tuple[int, int]]:
     """Every pair of shingle sets compared."""
     sets = {}
     for doc_id, text in rows:
@@ -86,7 +86,7 @@ def _plain_groups(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, in
     for a in sets:
         for b in sets:
             shared = len(sets[a] & sets[b])
-            if a < b and shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and shared and 100 * shared >= percent * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i]) for i in sets}
@@ -108,6 +108,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd_documents, n
     assert duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_near_duplicates_from_a_lower_limit_on(spark):
+    rows = []
+    for base in range(60):
+        words = [f"w{base}x{i}" for i in range(100)]
+        rows += [(3 * base + n, " ".join(words[: 100 - new] + [f"new{base}x{n}x{i}" for i in range(new)])) for n, new in enumerate((0, 9, 10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in duplicates.near_duplicates(docs, percent=80).collect()}
+    assert found == _plain_groups(rows, 80) != _plain_groups(rows)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert {r["doc_id"] for r in kept} == {group for _, group in found.values()}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
