@@ -11,6 +11,13 @@ import numpy as np
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Their content is never text of the page.
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas select textarea button datalist".split())
+# What a head can hold; anything else ends it.
+HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+# Start tags that end an open drawing or formula, unless it is at a place that holds HTML.
+NOT_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li listing menu meta nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split()
+)
+HOLDS_HTML = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 # A start tag on the left ends an open element on the right.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -54,7 +61,7 @@ class _Reader(HTMLParser):
         self.page = Page()
         self.open = [0]
         self.inline: list[str] = []
-        self.hidden = 0
+        self.hidden: list[str] = []  # the open hidden element and those open in it
         self.run: list[str] = []
         self.run_linked = 0
 
@@ -85,14 +92,35 @@ class _Reader(HTMLParser):
             if tag in SCOPES:
                 return
 
+    def ends_hidden(self, tag: str) -> bool:
+        """Whether a start tag can't stand in the open hidden element, which then ends without an end tag."""
+        outer = self.hidden[0]
+        if outer == "head":
+            return tag == "body" or (len(self.hidden) == 1 and tag not in HEAD)
+        if outer in ("svg", "math") and tag in NOT_DRAWN:
+            return HOLDS_HTML.isdisjoint(self.hidden)
+        if tag in ENDS and outer != "template" and SCOPES.isdisjoint(self.hidden):
+            # The next item or cell ends the one around the hidden element.
+            for node in reversed(self.open):
+                if self.page.tags[node] in ENDS[tag]:
+                    return True
+                if self.page.tags[node] in SCOPES:
+                    break
+        return False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden and self.ends_hidden(tag):
+            self.hidden.clear()
+        if tag in ("button", "select") and tag in self.hidden:  # they can't hold their like
+            del self.hidden[self.hidden.index(tag) :]
         if self.hidden or tag in HIDDEN:
-            self.hidden += tag in HIDDEN
+            if tag not in VOID:
+                self.hidden.append(tag)
             return
         if tag in INLINE:
             if tag == "br":
                 self.run.append(" ")
-            elif tag == "a":
+            elif tag not in VOID:
                 self.inline.append(tag)
             return
         self.end_run()
@@ -105,16 +133,23 @@ class _Reader(HTMLParser):
             self.open.append(self.add(tag, name))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in HIDDEN:
-            self.handle_starttag(tag, attrs)
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID and self.hidden[-1:] == [tag]:
+            self.hidden.pop()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in HIDDEN:
-            self.hidden = max(0, self.hidden - 1)
-        elif tag in INLINE:
-            if tag == "a" and self.inline:
-                self.inline.pop()
-        elif not self.hidden:
+        if self.hidden:
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if tag not in self.inline and all(self.page.tags[node] != tag for node in self.open):
+                return
+            self.hidden.clear()  # an element around it ends
+        if tag in INLINE:
+            if tag in self.inline:
+                del self.inline[len(self.inline) - 1 - self.inline[::-1].index(tag)]
+        elif tag not in HIDDEN:
             self.end_run()
             self.inline.clear()
             for place in range(len(self.open) - 1, 0, -1):
@@ -123,9 +158,11 @@ class _Reader(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.run.append(data)
-            if self.inline:
+            if "a" in self.inline:
                 self.run_linked += len(data)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cityreport.llm import chat, duplicates, layouts, mixing, ngrams, pieces, quality, secrets
-from cityreport.llm.dom import features
+from cityreport.llm.dom import features, read_page
 from cityreport.llm.extraction import _labelled, article_texts, chosen_nodes, train_extractor
 from cityreport.llm.graph import components
 from cityreport.llm.neighbours import hilbert_keys, nearest
@@ -76,6 +76,26 @@ def test_extraction_finds_articles_in_new_layouts():
     assert article_texts([html, None, "", "<p"], trees) == [f"A & B\n\n{body}end\n\n{body.strip()}", "", "", ""]
 
 
+@pytest.mark.parametrize(("html", "texts"), [
+    ("<html><head><title>x</title><body><article><p>one</article>", ["one"]),
+    ("<head><title>x</title><meta name=a><p>one", ["one"]),
+    ("<head><title>x</title>one", ["one"]),
+    ("<head><noscript><img src=x></noscript><title>x</title></head><p>one", ["one"]),
+    ("<div><button>Share</div><p>one", ["one"]),
+    ("<button>a<button>b</button><p>one", ["one"]),
+    ("<div><select><option>a<option>b</div><p>one", ["one"]),
+    ("<div><object><param name=a>old</div><p>one", ["one"]),
+    ("<p>one <span><svg><path d=x></span>two</p>", ["one two"]),
+    ("<div><svg><path d=x><p>one</div>", ["one"]),
+    ("<svg><foreignObject><p>drawn</p></foreignObject></svg><p>one", ["one"]),
+    ("<ul><li>one<button>Share<li>two</ul>", ["one", "two"]),
+    ("<div><button><div>Share</div> it</button> one</div>", ["one"]),
+    ("<ul><li><template><li>x</li></template>one</ul>", ["one"]),
+])
+def test_hidden_elements_end_without_their_end_tags(html, texts):
+    assert [t for t in read_page(html).texts if t] == texts
+
+
 def _plain_groups(rows: list[tuple[int, str | None]], percent: int = 85) -> dict[int, tuple[int, int]]:
     """Every pair of shingle sets compared."""
     sets = {}
