@@ -67,16 +67,20 @@ def _search(k: int):
         rows = rows.sort_values("id")
         ids, wanted = rows["id"].to_numpy(), queries["id"].to_numpy()
         against, out = np.stack(rows["vector"]).astype(np.float64), []
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))  # where each id's vectors begin
+        repeated, ids = len(starts) < len(ids), ids[starts]
         for first in range(0, len(wanted), 256):
             own = wanted[first : first + 256]
             scores = np.stack(queries["vector"].iloc[first : first + 256]).astype(np.float64) @ against.T
+            if repeated:
+                scores = np.maximum.reduceat(scores, starts, axis=1)
             scores[own[:, None] == ids[None, :]] = -np.inf
             # All rows as near as the k-th, so that ties go to the smaller id below.
             floor = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
             at, of = np.nonzero((scores >= floor[:, None] - 1e-9) & (scores > -np.inf))
             out.append(pd.DataFrame({"query_id": own[at], "vec_id": ids[of], "score": scores[at, of]}))
         found = pd.concat(out).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return found.groupby("query_id").head(k)
+        return found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
     return search
 
@@ -96,8 +100,9 @@ def nearest(
     A query never finds rows with its own id. Null or zero vectors, those with null or
     non-finite components, and those of another length than most take no part. Of
     equal vectors only the k + 1 with the smallest ids can be among the nearest, so
-    the others are left out as candidates (not as queries). Rows without an id and
-    other columns are ignored. An empty table gives no rows.
+    the others are left out as candidates (not as queries). Repeated rows count once;
+    an id with several vectors is as near as the nearest of them. Rows without an id
+    and other columns are ignored. An empty table gives no rows.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector"))).withColumn("length", F.size("vector"))
@@ -114,10 +119,11 @@ def nearest(
                     yield batch.assign(curve=curve, key=_curve_keys(stacked, curve))
 
     copies = Window.partitionBy("vector").orderBy("id")
-    candidates = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("id", "vector")
+    numbered = rows.withColumn("copy", F.dense_rank().over(copies)).withColumn("repeats", F.lag("id").over(copies).eqNullSafe(F.col("id")))
+    candidates = numbered.where((F.col("copy") <= k + 1) & ~F.col("repeats")).select("id", "vector")
     kind = "id long, vector array<double>, curve int, key long"
     candidates = saved(candidates.mapInPandas(keyed, kind))
-    queries = rows.where("asks").select("id", "vector").mapInPandas(keyed, kind)
+    queries = rows.where("asks").select("id", "vector").distinct().mapInPandas(keyed, kind)
 
     stretches = max(1, -(-size // STRETCH))
     steps = [i / stretches for i in range(1, stretches)]

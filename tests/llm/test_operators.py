@@ -231,6 +231,22 @@ def test_neighbours_equal_a_full_search(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_neighbours_count_repeated_rows_once(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += [rows[0]] * 2 + rows[1:30] * 8 + [(40, vectors[0].tolist()), (40, (vectors[0] * 2).tolist())]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=20, reach=None).collect()
+    for query in (0, 20, 40):
+        scores = defaultdict(lambda: -np.inf)
+        for _, wanted in {(i, tuple(v)) for i, v in rows if i == query}:
+            for i, v in rows:
+                scores[i] = max(scores[i], round(float(np.dot(wanted, v)), 9))
+        best = sorted((i for i in scores if i != query), key=lambda i: (-scores[i], i))[:20]
+        own = sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])
+        assert [r["vec_id"] for r in own] == best
+        assert [r["rank"] for r in own] == list(range(1, 21))
+
+
 def test_secrets(spark, odd_documents):
     # Made-up credentials.
     alone = "pwd=hunter22 and nothing else"
