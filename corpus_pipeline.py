@@ -19,8 +19,14 @@ from cityreport.llm.toxicity import train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is under 1/2; those without a text stay."""
+    """Documents whose toxicity score is under 1/2; those without a text stay.
+
+    All stay if the labels of docs don't hold both toxic and other ones, as nothing
+    then tells them apart.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    if not len(model.features):
+        return docs
     return docs.where(score_column(model, "text") < 0.5)
 
 

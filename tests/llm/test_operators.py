@@ -273,3 +273,9 @@ def test_pipeline_keeps_columns_and_clean_documents(spark):
     assert corpus_pipeline.encode_texts(spark, docs, folder).where("n_tokens > 0").count() > 700
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(-1, 1), (-2, 0)], [(1, 1), (2, 1)]])
+def test_pipeline_keeps_all_documents_without_labels_of_both_kinds(spark, odd_documents, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, odd_documents, str(tmp_path)).count() == 10
