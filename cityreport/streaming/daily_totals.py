@@ -82,8 +82,11 @@ def registration_updates(riders: DataFrame) -> DataFrame:
 
 
 def write_batch(changed: DataFrame, target: str, batch_id: int) -> None:
-    """Write a batch's changed groups as one file in the batch's own folder, replacing an earlier try."""
-    changed.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+    """Write a batch's changed groups as one file in the batch's own folder, replacing an earlier try.
+
+    Only the changed groups go to the one writing task; the totals are made in as many tasks as before.
+    """
+    changed.repartition(1).write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
 
 
 def start_maintaining(

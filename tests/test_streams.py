@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cityreport import jobs
 from cityreport.sources.report_store import new_table_path
+from cityreport.streaming import daily_totals
 
 
 def _rows(df):
@@ -94,3 +95,10 @@ def test_streams_of_no_rows_and_of_undated_rows(spark, odd):
         got = jobs.registrations_stream(spark, folder)
         assert dict(got.dtypes)["day"] == "date"
         assert got.count() == groups
+
+
+def test_one_task_writes_a_batch_that_many_tasks_made(spark, tmp_path):
+    changed = spark.range(0, 40, numPartitions=4).select("id", F.spark_partition_id().alias("task"))
+    daily_totals.write_batch(changed, str(tmp_path), 0)
+    assert len(list(tmp_path.glob("batch=0/*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "batch=0")).select("task").distinct().count() == 4
