@@ -13,9 +13,11 @@ from cityreport.llm.duplicates import near_duplicates
 from cityreport.llm.extraction import main_text, train_extractor
 from cityreport.llm.neighbours import nearest
 from cityreport.llm.ngrams import score_column
+from cityreport.llm.phrases import phrases
 from cityreport.llm.pieces import load_vocabulary, with_tokens
 from cityreport.llm.quality import COUNTS, train_quality, with_quality
 from cityreport.llm.storage import read_table
+from cityreport.llm.tokencounts import with_token_counts
 from cityreport.llm.toxicity import train_toxicity
 
 
@@ -110,3 +112,14 @@ def document_tokens(spark: SparkSession, folder: str, model: str | None = None)
     """Token ids of every document, and whether they decode to its text."""
     found = with_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), load_vocabulary(model))
     return found.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "exact")
+
+
+def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Size and token count of every document, and whether it is longer than 512 tokens."""
+    counted = with_token_counts(read_table(spark, folder, "documents").select("doc_id", "text"), path=vocabulary)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return phrases(read_table(spark, folder, "documents").select("lang", "text"))
