@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityreport.llm import chat, mixing, secrets, sharding
+from cityreport.llm.alignment import with_alignment, with_link_counts
+from cityreport.llm.bytepairs import default_path
 from cityreport.llm.duplicates import near_duplicates
 from cityreport.llm.extraction import main_text, train_extractor
 from cityreport.llm.neighbours import nearest
@@ -123,3 +125,12 @@ def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | No
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return phrases(read_table(spark, folder, "documents").select("lang", "text"))
+
+
+def document_alignment(spark: SparkSession, folder: str, vocabulary_a: str | None = None, vocabulary_b: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, with a digest of the groups they form."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    aligned = with_alignment(documents, vocabulary_a or default_path(), vocabulary_b or default_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    counted = with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityreport.llm.bytepairs import byte_pairs, default_path
+from cityreport.llm.skew import least_count
 from cityreport.llm.storage import stored
 
 # Tasks add up the uses of this many pre-tokens before they pass them on.
@@ -50,18 +51,6 @@ def piece_counts(texts: DataFrame, path: str) -> DataFrame:
     return uses.select("piece", "uses", n_tokens("piece").alias("n"))
 
 
-def most_used(counts: DataFrame, limit: int) -> int:
-    """The least number of uses from which on at most `limit` rows of counts have so many."""
-    levels = counts.groupBy("uses").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("uses")).limit(limit).collect()
-    rows, least = 0, 1 << 62
-    for level in levels:
-        rows += level["rows"]
-        if rows > limit:
-            break
-        least = level["uses"]
-    return least
-
-
 def with_token_counts(rows: DataFrame, text: str = "text", path: str | None = None, table_rows: int = 500_000) -> DataFrame:
     """All columns of rows but the text, with n_bytes (UTF-8) and n_tokens of the text.
 
@@ -77,7 +66,7 @@ def with_token_counts(rows: DataFrame, text: str = "text", path: str | None = No
     path = path or default_path()
     kept = [c for c in rows.columns if c not in (text, "n_bytes", "n_tokens")]
     counts = stored(piece_counts(rows.select(text), path), "piece-counts")
-    in_table = (F.col("uses") >= most_used(counts, table_rows)) & (F.octet_length("piece") <= SHORT_BYTES)
+    in_table = (F.col("uses") >= least_count(counts, "uses", table_rows)) & (F.octet_length("piece") <= SHORT_BYTES)
     common = counts.where(in_table).select("piece", "n").toArrow()
     table = rows.sparkSession.sparkContext.broadcast(dict(zip(common["piece"].to_pylist(), common["n"].to_pylist(), strict=True)))
 
