@@ -67,12 +67,15 @@ class ReportConfig:
     share_scale: decimals a city's ride share is rounded to before it splits
         company-wide takings; None keeps the exact quotient.
     calendar_start: first day of the report grid.
+    dated_bikes: take each bike's city and state from its nightly copy of the day
+        in question instead of its current row.
     """
 
     gps_rule: str = "as_written"
     cumulative: str = "active_days"
     share_scale: int | None = 4
     calendar_start: dt.date = CALENDAR_START
+    dated_bikes: bool = False
 
     def __post_init__(self) -> None:
         if self.gps_rule not in GPS_RULES:

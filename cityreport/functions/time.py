@@ -80,19 +80,24 @@ def run_stamp_text(clock: RunClock) -> str:
     return f"{t:%Y-%m-%d} {t:%H}:{t:%m}:{t:%S}"
 
 
-def gps_passes_as_written(gps_epoch: Column | str, clock: RunClock) -> Column:
+def _seconds(time: RunClock | Column) -> Column:
+    return F.lit(time.epoch_seconds) if isinstance(time, RunClock) else time
+
+
+def gps_passes_as_written(gps_epoch: Column | str, clock: RunClock | Column) -> Column:
     """The report's GPS test: month-for-minute fix time minus as_of below 900 s.
 
-    Every old fix passes; a NULL fix fails (the comparison is NULL).
+    Every old fix passes; a NULL fix fails (the comparison is NULL). The run time
+    may be a column of epoch seconds.
     """
-    return (month_in_minute_epoch(gps_epoch) - F.lit(clock.epoch_seconds)) < F.lit(
+    return (month_in_minute_epoch(gps_epoch) - _seconds(clock)) < F.lit(
         GPS_LIMIT_SECONDS
     )
 
 
-def gps_passes_fresh(gps_epoch: Column | str, clock: RunClock) -> Column:
+def gps_passes_fresh(gps_epoch: Column | str, clock: RunClock | Column) -> Column:
     """A fix no older than 15 minutes and not after the run time."""
-    age = F.lit(clock.epoch_seconds) - _col(gps_epoch)
+    age = _seconds(clock) - _col(gps_epoch)
     return (age >= F.lit(0)) & (age < F.lit(GPS_LIMIT_SECONDS))
 
 

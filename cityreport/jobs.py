@@ -21,6 +21,7 @@ from cityreport.config import (
     RunClock,
 )
 from cityreport.functions.time import run_stamp_text
+from cityreport.plans import bikes, restatement, riders
 from cityreport.plans import measures as m
 from cityreport.plans import report as r
 from cityreport.sources import report_store
@@ -101,6 +102,32 @@ def city_report_history_carry_forward(
     return city_report_history(spark, source, as_of, ReportConfig(cumulative="carry_forward"), target)
 
 
+def city_report_history_dated_bikes(
+    spark: SparkSession, source: Source, as_of: AsOf = None, target: str | None = None
+) -> DataFrame:
+    """The backfilled report with each day's own fleet and ride cities, from the nightly copies of the bikes."""
+    return city_report_history(spark, source, as_of, ReportConfig(dated_bikes=True), target)
+
+
+def report_restatement(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Stored report rows that late facts have since made wrong, with the change in each daily figure."""
+    return restatement.restated(_t(spark, source).city_reports, city_report_history_dated_bikes(spark, source, as_of))
+
+
+def report_table_repair(spark: SparkSession, source: Source, target: str, as_of: AsOf = None) -> DataFrame:
+    """Bring a report table in line with today's facts and return every (day, city_id) that changed.
+
+    Missing rows are added, wrong ones replaced and repeats dropped. Only days with a change are
+    written, one after another, so a stopped run leaves whole days and the next run does the rest.
+    """
+    fresh = city_report_history_dated_bikes(spark, source, as_of)
+    found = report_store.computed_once(restatement.repaired(report_store.read_report(spark, target), fresh))
+    changed = found.where("change is not null").select("row.day", "row.city_id", "change", "stored_rows")
+    days = changed.select("day").distinct()
+    report_store.replace_day(found.select("row.*").join(days, "day", "left_semi"), target)
+    return changed
+
+
 def sink_append(
     spark: SparkSession, source: Source, as_of: AsOf = None, target: str | None = None
 ) -> DataFrame:
@@ -296,9 +323,39 @@ def daily_distinct_riders_approx(spark: SparkSession, source: Source, as_of: AsO
     return m.daily_distinct_riders_approx(t.rides, t.bikes)
 
 
+def rider_retention(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Share of each sign-up month's riders, per home city, who ride in each later week."""
+    t = _t(spark, source)
+    return riders.rider_retention(t.riders, t.rides, RunClock.of(as_of))
+
+
+def riders_by_period(spark: SparkSession, source: Source, summaries: str | None = None) -> DataFrame:
+    """Distinct riders per week, month and year, for each city and the whole company.
+
+    Daily summaries of the riders are stored in the folder ``summaries`` (by default a new
+    table in the shared scratch folder), and all periods are answered from there. To answer again
+    later, call :func:`cityreport.plans.riders.riders_by_period` on the stored table.
+    """
+    t = _t(spark, source)
+    summaries = summaries or report_store.new_table_path(spark, "rider-summaries")
+    riders.rider_summaries(t.rides, t.bikes).write.parquet(summaries)
+    return riders.riders_by_period(spark.read.parquet(summaries))
+
+
 # --- fleet -------------------------------------------------------------------
 
 
+def bike_overlapping_rides(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Rides that start while an earlier ride of the same bike still runs."""
+    return bikes.overlapping_rides(_t(spark, source).rides)
+
+
+def bike_outages(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Every spell in which a bike couldn't be rented, with its length and whether it still lasts."""
+    t = _t(spark, source)
+    return bikes.outages(t.bikes, t.bike_days, RunClock.of(as_of))
+
+
 def active_fleet(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Run-day fleet per city under the as-written GPS test, cities above 10 bikes."""
     return m.active_fleet(_t(spark, source).bikes, RunClock.of(as_of), "as_written")
@@ -508,5 +565,5 @@ def registrations_stream(
     """New riders per sign-up day and home city, from riders read as a stream."""
     from cityreport.streaming.daily_totals import read_table_stream, registration_updates
 
-    riders = read_table_stream(spark, source, "riders", max_files_per_trigger)
-    return _run_stream(spark, registration_updates(riders), "registrations-stream", target)
+    sign_ups = read_table_stream(spark, source, "riders", max_files_per_trigger)
+    return _run_stream(spark, registration_updates(sign_ups), "registrations-stream", target)

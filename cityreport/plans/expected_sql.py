@@ -564,3 +564,99 @@ SELECT day, figure, CAST(coalesce(sum(total), 0) AS DECIMAL(38,6)) AS total,
        CAST(coalesce(sum(total), 0) - coalesce(sum(reported), 0) AS DECIMAL(38,6)) AS unreported
 FROM both_sides WHERE day IS NULL OR day BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 GROUP BY day, figure"""
+
+
+# --- bikes as they were each day -------------------------------------------------
+
+_RIDE_CITY = """
+  FROM rides r LEFT JOIN bikes b ON r.bike_id = b.bike_id"""
+
+_RIDE_CITY_THAT_DAY = """
+  FROM rides r LEFT JOIN (
+    SELECT s.bike_id, s.start_epoch,
+           CASE WHEN d.bike_id IS NULL THEN b.city_id ELSE d.city_id END AS city_id
+    FROM (SELECT DISTINCT bike_id, start_epoch FROM rides WHERE bike_id IS NOT NULL) s
+    LEFT JOIN bike_days d ON d.bike_id = s.bike_id
+          AND d.day = DATE '1970-01-01' + CAST(floor(s.start_epoch / 86400) AS INTEGER)
+    LEFT JOIN bikes b ON b.bike_id = s.bike_id) b
+  ON r.bike_id = b.bike_id AND r.start_epoch IS NOT DISTINCT FROM b.start_epoch"""
+
+_DATED_FLEET = """
+bike_states AS (
+  SELECT g.day, b.bike_id,
+         CASE WHEN d.bike_id IS NULL THEN b.city_id ELSE d.city_id END AS city_id,
+         CASE WHEN d.bike_id IS NULL THEN b.error_status ELSE d.error_status END AS error_status,
+         CASE WHEN d.bike_id IS NULL THEN b.heartbeat_epoch ELSE d.heartbeat_epoch END AS heartbeat_epoch,
+         CASE WHEN d.bike_id IS NULL THEN b.gps_epoch ELSE d.gps_epoch END AS gps_epoch
+  FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day) g
+  CROSS JOIN (SELECT bike_id FROM bikes UNION SELECT bike_id FROM bike_days) k
+  LEFT JOIN bikes b ON b.bike_id = k.bike_id
+  LEFT JOIN bike_days d ON d.bike_id = k.bike_id AND d.day = g.day
+  WHERE b.bike_id IS NOT NULL OR d.bike_id IS NOT NULL),
+fleet AS (
+  SELECT day, city_id, count(*) AS active_bikes
+  FROM bike_states
+  WHERE error_status IN (0, 7)
+    AND DATE '1970-01-01' + CAST(floor(heartbeat_epoch / 86400) AS INTEGER) = day
+    AND epoch(CAST(strftime(make_timestamp(gps_epoch * 1000000), '%Y-%m-%d %H:%m:%S') AS TIMESTAMP))
+        - (epoch(CAST(day AS TIMESTAMP)) + 79200) < 900
+  GROUP BY day, city_id HAVING count(*) > 10)"""
+
+CITY_REPORT_HISTORY_DATED_BIKES_SQL = "WITH " + _RUN + "," + _series(_DATED_FLEET).replace(
+    _RIDE_CITY, _RIDE_CITY_THAT_DAY
+) + _report_select("aligned", "")
+
+_DAILY_FIGURES = (
+    "rides", "bonus_paid", "revenue", "subscription_revenue", "paytabs_net", "stripe_net",
+    "new_users", "activated_users", "activated_rides",
+)
+
+REPORT_RESTATEMENT_SQL = (
+    "WITH fresh AS (" + CITY_REPORT_HISTORY_DATED_BIKES_SQL + "), kept AS ("
+    "SELECT DISTINCT * FROM city_reports QUALIFY rank() OVER (PARTITION BY day, city_id ORDER BY generated_at DESC) = 1) "
+    "SELECT k.day, k.city_id, k.generated_at, "
+    + ", ".join(f"f.{c} - coalesce(k.{c}, 0) AS {c}_change" for c in _DAILY_FIGURES)
+    + " FROM kept k JOIN fresh f ON f.day = k.day AND f.city_id = k.city_id WHERE "
+    + " OR ".join(f"f.{c} <> coalesce(k.{c}, 0)" for c in _DAILY_FIGURES)
+)
+
+# --- riders and bikes over time ---------------------------------------------------
+
+RIDER_RETENTION_SQL = """
+WITH signed AS (
+  SELECT user_id, city_id, CAST(registered_at AS DATE) AS signed_up,
+         (DATE '2024-06-30' - CAST(registered_at AS DATE) + 1) // 7 AS weeks
+  FROM riders WHERE CAST(registered_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'),
+due AS (SELECT *, unnest(range(weeks)) AS week FROM signed),
+rode AS (
+  SELECT DISTINCT user_id, DATE '1970-01-01' + CAST(floor(start_epoch / 86400) AS INTEGER) AS day
+  FROM rides WHERE status <> 5)
+SELECT CAST(date_trunc('month', signed_up) AS DATE) AS month, city_id, CAST(week AS INTEGER) AS week,
+       count(*) AS riders,
+       count(*) FILTER (EXISTS (SELECT 1 FROM rode r WHERE r.user_id = due.user_id
+         AND r.day BETWEEN signed_up + CAST(7 * week AS INTEGER) AND signed_up + CAST(7 * week + 6 AS INTEGER))) AS active_riders,
+       active_riders / riders AS retention
+FROM due GROUP BY 1, 2, 3"""
+
+BIKE_OVERLAPPING_RIDES_SQL = """
+WITH r AS (
+  SELECT *, start_epoch + duration_s AS ends FROM rides
+  WHERE status <> 5 AND bike_id IS NOT NULL AND start_epoch IS NOT NULL AND duration_s > 0)
+SELECT a.ride_id, a.bike_id, b.ride_id AS other_ride_id,
+       least(a.ends, b.ends) - a.start_epoch AS overlap_s, a.user_id = b.user_id AS same_rider
+FROM r a JOIN r b ON a.bike_id = b.bike_id AND b.ends > a.start_epoch
+  AND (b.start_epoch < a.start_epoch OR b.start_epoch = a.start_epoch AND b.ride_id < a.ride_id)
+QUALIFY row_number() OVER (PARTITION BY a.ride_id ORDER BY b.ends DESC, b.ride_id) = 1"""
+
+BIKE_OUTAGES_SQL = """
+WITH states AS (
+  SELECT bike_id, day, city_id, error_status FROM bike_days WHERE day < DATE '2024-06-30'
+  UNION ALL SELECT bike_id, DATE '2024-06-30', city_id, error_status FROM bikes),
+out_of_service AS (
+  SELECT s.*, (SELECT max(i.day) FROM states i WHERE i.bike_id = s.bike_id AND i.day < s.day
+               AND i.error_status IN (0, 7)) AS since
+  FROM states s WHERE error_status IS NULL OR error_status NOT IN (0, 7))
+SELECT bike_id, min(day) AS first_day, max(day) AS last_day, CAST(max(day) - min(day) + 1 AS INTEGER) AS days,
+       (arg_max(struct_pack(c := city_id), day)).c AS city_id,
+       (arg_max(struct_pack(e := error_status), day)).e AS error_status, max(day) = DATE '2024-06-30' AS ongoing
+FROM out_of_service GROUP BY bike_id, since"""

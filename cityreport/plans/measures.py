@@ -83,38 +83,58 @@ def decoded_rides(rides: DataFrame) -> DataFrame:
 NULL_BIKE_SPREAD = 1024
 
 
-def rides_with_bike_city(rides: DataFrame, bikes: DataFrame, spread_by: str) -> DataFrame:
+def rides_with_bike_city(
+    rides: DataFrame, bikes: DataFrame, *spread_by: str, bike_days: DataFrame | None = None
+) -> DataFrame:
     """Each ride with its bike's current city; unknown bikes give a NULL city.
 
+    With ``bike_days``, the nightly copies of the bikes, a ride takes the city its bike
+    had on the ride's start day, even if that is NULL, and the current one only if
+    the bike has no copy of that day.
+
     bikes is a dimension keyed by bike_id. Spark broadcasts it when its
     measured size is below the broadcast threshold and otherwise shuffles
     both sides; a hot bike id on the ride side is split by adaptive skew-join
     handling, which applies to the preserved side of a left join, and rides
-    without a bike id are spread by a hash of ``spread_by``, a column that the
-    caller reads anyway and that differs from ride to ride.
+    without a bike id are spread by a hash of ``spread_by``, columns that the
+    caller reads anyway and that differ from ride to ride.
     """
     spread = F.when(
         F.col("bike_id").isNull(),
-        F.pmod(F.xxhash64(spread_by), F.lit(NULL_BIKE_SPREAD)),
+        F.pmod(F.xxhash64(*spread_by), F.lit(NULL_BIKE_SPREAD)),
     ).otherwise(F.lit(0))
     # The bikes side's key is 0 for every bike, written as an expression of
     # bike_id so that it stays a join key rather than being folded to a constant.
     dimension = bikes.select(
         "bike_id", "city_id", (F.col("bike_id") * F.lit(0)).alias("null_bike_spread")
     )
-    return (
-        rides.withColumn("null_bike_spread", spread)
-        .join(dimension, ["bike_id", "null_bike_spread"], "left")
-        .drop("null_bike_spread")
+    keyed = rides.withColumn("null_bike_spread", spread)
+    if bike_days is None:
+        return keyed.join(dimension, ["bike_id", "null_bike_spread"], "left").drop("null_bike_spread")
+    # Undated rides have no copy to find; the spread keeps them and those without a bike apart.
+    dated = bike_days.select(
+        "bike_id",
+        F.col("day").alias("bike_day"),
+        F.struct("city_id").alias("that_day"),
+        (F.col("bike_id") * F.lit(0)).alias("null_bike_spread"),
+    )
+    found = keyed.withColumn("bike_day", epoch_day("start_epoch")).join(
+        dated, ["bike_id", "bike_day", "null_bike_spread"], "left"
     )
+    known = found.join(dimension.withColumnRenamed("city_id", "city_now"), ["bike_id", "null_bike_spread"], "left")
+    city = F.when(F.col("that_day").isNotNull(), F.col("that_day.city_id")).otherwise(F.col("city_now"))
+    return known.withColumn("city_id", city).drop("null_bike_spread", "bike_day", "that_day", "city_now")
 
 
-def ride_daily_base(rides: DataFrame, bikes: DataFrame) -> DataFrame:
+def ride_daily_base(rides: DataFrame, bikes: DataFrame, bike_days: DataFrame | None = None) -> DataFrame:
     """Valid rides per (start day, bike city), before running totals."""
     r = rides_with_bike_city(
         valid_rides(rides).select("bike_id", "start_epoch", "amount", "discount", "duration_s"),
         bikes,
         "start_epoch",
+        "amount",
+        "duration_s",
+        bike_days=bike_days,
     )
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.count("amount").alias("rides"),
@@ -296,6 +316,27 @@ def active_fleet(
     return counts.select(F.lit(clock.day).cast("date").alias("day"), "city_id", "active_bikes")
 
 
+def dated_fleet(
+    bikes: DataFrame, bike_days: DataFrame, clock: RunClock, gps_rule: str, start: dt.date, end: dt.date
+) -> DataFrame:
+    """``active_fleet`` of every day from start to end, from the bikes as they were that day.
+
+    Each day is judged at the run's time of day. A bike's state is its nightly copy of
+    the day or, without one, its current row, which can only count on the day of its own last heartbeat.
+    """
+    columns = ["bike_id", "city_id", "error_status", "heartbeat_epoch", "gps_epoch"]
+    current = rentable_bikes(bikes).select(epoch_day("heartbeat_epoch").alias("day"), *columns)
+    current = current.join(bike_days.select("bike_id", "day"), ["bike_id", "day"], "left_anti")
+    copies = rentable_bikes(bike_days).where(epoch_day("heartbeat_epoch") == F.col("day"))
+    states = copies.select("day", *columns).unionByName(current)
+    states = states.where(F.col("day").between(F.lit(start), F.lit(end)))
+    time_of_day = clock.epoch_seconds - clock.day_start_epoch
+    now = F.unix_date("day").cast("bigint") * F.lit(86_400) + F.lit(time_of_day)
+    passes = gps_passes_as_written("gps_epoch", now) if gps_rule == "as_written" else gps_passes_fresh("gps_epoch", now)
+    counts = states.where(passes).groupBy("day", "city_id").agg(F.count("bike_id").alias("active_bikes"))
+    return counts.where(F.col("active_bikes") > F.lit(MIN_FLEET))
+
+
 def bike_signal_times(bikes: DataFrame, clock: RunClock) -> DataFrame:
     """Each bike's last heartbeat and GPS fix as timestamps, with ages at the run time."""
     now = F.lit(clock.epoch_seconds)
@@ -487,12 +528,12 @@ def same_day_activation(
 # --- debt ------------------------------------------------------------------
 
 
-def unpaid_rides_with_city(rides: DataFrame, bikes: DataFrame) -> DataFrame:
+def unpaid_rides_with_city(rides: DataFrame, bikes: DataFrame, bike_days: DataFrame | None = None) -> DataFrame:
     """Status 2 rides with their bike's city."""
     unpaid = rides.where(F.col("status") == F.lit(UNPAID_RIDE)).select(
-        "ride_id", "user_id", "bike_id", "amount"
+        "ride_id", "user_id", "bike_id", "start_epoch", "amount"
     )
-    return rides_with_bike_city(unpaid, bikes, "ride_id")
+    return rides_with_bike_city(unpaid, bikes, "ride_id", bike_days=bike_days)
 
 
 def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
@@ -515,7 +556,9 @@ def debt_pairs(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) ->
     )
 
 
-def ride_debt_daily(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame) -> DataFrame:
+def ride_debt_daily(
+    rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame, bike_days: DataFrame | None = None
+) -> DataFrame:
     """Debt collected on unpaid rides per (payment day, bike city).
 
     Payments are first summed per (ride, user, day) map-side, so a ride with
@@ -524,7 +567,7 @@ def ride_debt_daily(rides: DataFrame, ride_payments: DataFrame, bikes: DataFrame
     pay = ride_payments.groupBy(
         "ride_id", "user_id", date_of("created_at").alias("day")
     ).agg(F.sum("debit").alias("debit"))
-    pairs = unpaid_rides_with_city(rides, bikes).join(pay, ["ride_id", "user_id"], "left")
+    pairs = unpaid_rides_with_city(rides, bikes, bike_days).join(pay, ["ride_id", "user_id"], "left")
     return pairs.groupBy("day", "city_id").agg(F.sum("debit").cast(TOTAL).alias("debt"))
 
 
@@ -549,7 +592,7 @@ def unpaid_debt_rides(rides: DataFrame, ride_payments: DataFrame, bikes: DataFra
 
 def daily_distinct_riders(rides: DataFrame, bikes: DataFrame) -> DataFrame:
     """Distinct riders and valid rides per (start day, bike city)."""
-    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch")
+    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch", "user_id")
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.count_distinct("user_id").alias("riders"), F.count(F.lit(1)).alias("valid_rides")
     )
@@ -566,7 +609,7 @@ def daily_distinct_riders_approx(rides: DataFrame, bikes: DataFrame) -> DataFram
     Sketches are merged map-side, so no rider list is shuffled. A group whose
     rides all lack a rider counts 0.
     """
-    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch")
+    r = rides_with_bike_city(valid_rides(rides).select("user_id", "bike_id", "start_epoch"), bikes, "start_epoch", "user_id")
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", RIDER_SKETCH_LOG_SIZE)).alias("riders_approx"),
         F.count(F.lit(1)).alias("valid_rides"),

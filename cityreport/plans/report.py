@@ -103,13 +103,14 @@ def ride_allocations(
     subscription_totals: DataFrame,
     plan_totals: DataFrame,
     share_scale: int | None,
+    bike_days: DataFrame | None = None,
 ) -> DataFrame:
     """ride_daily's daily values with the subscription and plan allocations.
 
     Both allocations have one row per ride-share row, which is one row per
     ride_daily row, so the three share their keys.
     """
-    shares = m.with_ride_share(m.ride_daily_base(rides, bikes), share_scale)
+    shares = m.with_ride_share(m.ride_daily_base(rides, bikes, bike_days), share_scale)
     with_totals = shares.join(
         subscription_totals.select("day", F.col("day_total").alias("subscription_total")), "day", "left"
     ).join(plan_totals.select("day", F.col("day_total").alias("plan_total")), "day", "left")
@@ -136,6 +137,11 @@ def daily_series(
     and three columns reach the Parquet reader. Activation has no running
     total, so only the days from start to end are computed for it.
     """
+    bike_days = tables.bike_days if config.dated_bikes else None
+    if bike_days is None:
+        fleet = m.active_fleet(tables.bikes, clock, config.gps_rule)
+    else:
+        fleet = m.dated_fleet(tables.bikes, bike_days, clock, config.gps_rule, start, end)
     flows = list(m.GATEWAY_FLOWS)
     sums = m.trade_flow_sums(tables.trades, flows)
     gateway_values = []
@@ -152,12 +158,13 @@ def daily_series(
             m.subscription_day_totals(tables.trades),
             m.plan_day_totals(tables.plan_purchases, tables.plans),
             config.share_scale,
+            bike_days,
         ),
-        m.active_fleet(tables.bikes, clock, config.gps_rule),
+        fleet,
         gateways,
         m.registrations_daily(tables.riders).withColumn("registration_row", F.lit(1)),
         m.same_day_activation(tables.rides, tables.riders, (start, end)),
-        m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes).withColumn("debt_row", F.lit(1)),
+        m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes, bike_days).withColumn("debt_row", F.lit(1)),
     ]
 
 

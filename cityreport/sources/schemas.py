@@ -46,6 +46,15 @@ BIKES = _schema(
     ("battery_pct", T.IntegerType()),
 )
 
+BIKE_DAYS = _schema(
+    ("bike_id", T.LongType()),
+    ("day", T.DateType()),
+    ("city_id", T.LongType()),
+    ("error_status", T.IntegerType()),
+    ("heartbeat_epoch", T.LongType()),
+    ("gps_epoch", T.LongType()),
+)
+
 RIDERS = _schema(
     ("user_id", T.LongType()),
     ("city_id", T.LongType()),
@@ -139,3 +148,6 @@ REPORT = _schema(
 )
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
+
+# Tables that only some jobs read: nightly copies of the bikes, and the report as earlier runs stored it.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {"bike_days": BIKE_DAYS, "city_reports": REPORT}

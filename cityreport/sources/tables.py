@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityreport.sources.schemas import TABLE_SCHEMAS
+from cityreport.sources.schemas import HISTORY_SCHEMAS, TABLE_SCHEMAS
 
 _INTEGRAL_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4}
 
+ALL_SCHEMAS = TABLE_SCHEMAS | HISTORY_SCHEMAS
+
 # Tables that don't grow with the number of rides.
 SMALL_TABLES = ("cities", "plans")
 
@@ -129,13 +131,13 @@ def read_raw(spark: SparkSession, source: str | JdbcSource, name: str) -> DataFr
 
 def load_table(spark: SparkSession, source: str | JdbcSource, name: str) -> DataFrame:
     """Read one operational table and conform it to its declared schema."""
-    if name not in TABLE_SCHEMAS:
-        raise KeyError(f"unknown table {name!r}; expected one of {sorted(TABLE_SCHEMAS)}")
-    return conform(read_raw(spark, source, name), TABLE_SCHEMAS[name], name)
+    if name not in ALL_SCHEMAS:
+        raise KeyError(f"unknown table {name!r}; expected one of {sorted(ALL_SCHEMAS)}")
+    return conform(read_raw(spark, source, name), ALL_SCHEMAS[name], name)
 
 
 class Tables:
-    """The eight operational tables of one source, each loaded on first use."""
+    """The eight operational tables of one source, and its two history tables, each loaded on first use."""
 
     def __init__(self, spark: SparkSession, source: str | JdbcSource):
         self.spark = spark
@@ -176,14 +178,22 @@ class Tables:
     def cities(self) -> DataFrame:
         return load_table(self.spark, self.source, "cities")
 
+    @cached_property
+    def bike_days(self) -> DataFrame:
+        return load_table(self.spark, self.source, "bike_days")
+
+    @cached_property
+    def city_reports(self) -> DataFrame:
+        return load_table(self.spark, self.source, "city_reports")
+
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
         """Tables from DataFrames already in hand, each conformed to its schema."""
         tables = cls(spark, "frames:")
         for name, df in frames.items():
-            if name not in TABLE_SCHEMAS:
+            if name not in ALL_SCHEMAS:
                 raise KeyError(f"unknown table {name!r}")
-            tables.__dict__[name] = conform(df, TABLE_SCHEMAS[name], name)
+            tables.__dict__[name] = conform(df, ALL_SCHEMAS[name], name)
         return tables
 
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["rides", "bikes", "trades", "plan_purchases", "plans", "riders", "ride_payments", "cities"]
+TABLES = ["rides", "bikes", "trades", "plan_purchases", "plans", "riders", "ride_payments", "cities", "bike_days", "city_reports"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

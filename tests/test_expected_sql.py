@@ -58,6 +58,14 @@ CASES = {
     "report_reconciliation": (jobs.report_reconciliation, sql.REPORT_RECONCILIATION_SQL),
     "city_daily_report": (jobs.city_daily_report, sql.CITY_DAILY_REPORT_SQL),
     "city_report_history": (jobs.city_report_history, sql.CITY_REPORT_HISTORY_SQL),
+    "city_report_history_dated_bikes": (
+        jobs.city_report_history_dated_bikes,
+        sql.CITY_REPORT_HISTORY_DATED_BIKES_SQL,
+    ),
+    "rider_retention": (jobs.rider_retention, sql.RIDER_RETENTION_SQL),
+    "bike_overlapping_rides": (jobs.bike_overlapping_rides, sql.BIKE_OVERLAPPING_RIDES_SQL),
+    "bike_outages": (jobs.bike_outages, sql.BIKE_OUTAGES_SQL),
+    "report_restatement": (jobs.report_restatement, sql.REPORT_RESTATEMENT_SQL),
     "city_daily_report_fresh_gps": (jobs.city_daily_report_fresh_gps, sql.CITY_DAILY_REPORT_FRESH_GPS_SQL),
     "city_daily_report_unrounded_shares": (
         jobs.city_daily_report_unrounded_shares,

@@ -88,3 +88,77 @@ def test_scratch_dir_comes_from_the_session(spark):
     path = report_store.new_table_path(spark, "x")
     assert path.startswith(spark.sparkContext.getCheckpointDir())
     assert not os.path.exists(path)
+
+
+def _stop_at(monkeypatch, step: int) -> None:
+    """Let the given folder move, counted from 1, end the run before it happens."""
+    move, calls = report_store._Folders.move, []
+
+    def stopping(self, name, to):
+        calls.append(name)
+        if len(calls) == step:
+            raise KeyboardInterrupt
+        move(self, name, to)
+
+    monkeypatch.setattr(report_store._Folders, "move", stopping)
+
+
+def _day_rows(spark, day: dt.date, city_name: str, cities: int = 3):
+    """Report rows made up for the tests."""
+    rows = spark.range(cities).select(F.lit(day).alias("day"), F.col("id").alias("city_id"), F.lit(city_name).alias("city_name"))
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in REPORT])
+
+
+@pytest.mark.parametrize("step", [1, 2, 3, 4, 5, 6])
+def test_a_stopped_replacement_leaves_whole_days_and_the_next_run_completes_it(spark, monkeypatch, step):
+    target = _target("report")
+    days = [dt.date(2024, 5, 1), dt.date(2024, 5, 2)]
+    both = lambda name: _day_rows(spark, days[0], name).unionByName(_day_rows(spark, days[1], name))
+    names = lambda: {r["day"]: (r["names"], r["n"]) for r in report_store.read_report(spark, target).groupBy("day").agg(
+        F.collect_set("city_name").alias("names"), F.count("*").alias("n")).collect()}
+    report_store.append_report(both("old"), target)
+
+    with monkeypatch.context() as patch:
+        _stop_at(patch, step)
+        with pytest.raises(KeyboardInterrupt):
+            report_store.replace_day(both("new"), target)
+    # Each day takes three moves: the old rows aside, the new ones in, the old ones to the archive.
+    left = {day: (["new"] if step > 3 * n + 2 else ["old"], 3) for n, day in enumerate(days)}
+    assert names() == left
+    report_store.finish_replacements(spark, target)
+    assert names() == left
+    assert spark.read.parquet(target).count() == 6  # any Parquet reader sees the same rows
+
+    report_store.replace_day(both("new"), target)
+    assert names() == {day: (["new"], 3) for day in days}
+
+
+def test_appending_after_a_stopped_replacement_keeps_the_old_rows(spark, monkeypatch):
+    target, day = _target("report"), dt.date(2024, 5, 1)
+    report_store.append_report(_day_rows(spark, day, "old"), target)
+    with monkeypatch.context() as patch:
+        _stop_at(patch, 2)
+        with pytest.raises(KeyboardInterrupt):
+            report_store.replace_day(_day_rows(spark, day, "new"), target)
+    report_store.append_report(_day_rows(spark, day, "more"), target)
+    assert sorted(r["city_name"] for r in report_store.read_report(spark, target).collect()) == ["more"] * 3 + ["old"] * 3
+
+
+def test_a_stopped_catch_up_goes_on_after_its_last_whole_day(spark, sf0001, monkeypatch):
+    target, run = _target("report"), dt.datetime(2024, 1, 4, 22, 0)
+    append, calls = report_store.append_report, []
+
+    def stopping(rows, to):
+        calls.append(to)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        append(rows, to)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(report_store, "append_report", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.city_report_catch_up(spark, sf0001, target, run)
+    assert report_store.latest_day(spark, target) == dt.date(2024, 1, 2)
+    jobs.city_report_catch_up(spark, sf0001, target, run)
+    per_day = {r["day"]: r["count"] for r in report_store.read_report(spark, target).groupBy("day").count().collect()}
+    assert per_day == {dt.date(2024, 1, d): 41 for d in range(1, 5)}
