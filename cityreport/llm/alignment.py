@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cityreport.llm.bytepairs import BytePairs, byte_pairs
-from cityreport.llm.skew import least_count
+from cityreport.llm.skew import joined_by_count
 from cityreport.llm.storage import stored
 
 # A task aligns texts of about this many characters at once, in stretches of STRETCH bytes side by side.
@@ -38,7 +38,7 @@ def lockstep(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     borders = np.arange(0, max(ends_a[-1], ends_b[-1]) + STRETCH, STRETCH)
     first_a, first_b = np.searchsorted(ends_a, borders, "right"), np.searchsorted(ends_b, borders, "right")
     at_a, at_b, last_a, last_b = first_a[:-1], first_b[:-1], first_a[1:], first_b[1:]
-    met_a, met_b = [], []
+    met_a, met_b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     while True:
         going = (at_a < last_a) & (at_b < last_b)
         if not going.all():
@@ -207,13 +207,10 @@ def with_link_counts(aligned: DataFrame, table_rows: int = 500_000) -> DataFrame
     """
     numbered = stored(aligned.withColumn("link_row", F.monotonically_increasing_id()), "alignments")
     counts = stored(pair_counts(numbered), "pair-ranks")
-    common = F.col("count") >= least_count(counts, "count", table_rows)
-    links = numbered.select("link_row", F.inline("pairs"))
-    sums = (F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum"))
-    often = links.join(F.broadcast(counts.where(common)), ["a", "b"])
-    seldom = links.join(F.broadcast(counts.where(common).select("a", "b")), ["a", "b"], "left_anti").join(counts.where(~common), ["a", "b"])
-    found = often.groupBy("link_row").agg(*sums).unionByName(seldom.groupBy("link_row").agg(*sums))
-    found = found.groupBy("link_row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    links = joined_by_count(numbered.select("link_row", F.inline("pairs")), counts, ["a", "b"], "count", table_rows)
+    found = links.groupBy("link_row").agg(
+        F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("count")).alias("count_sum")
+    )
     zero = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     kept = [c for c in aligned.columns if c not in ("pairs", "n_best", "count_sum")]
     return numbered.drop("pairs", "n_best", "count_sum").join(found, "link_row", "left").select(*kept, zero("n_best"), zero("count_sum"))

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreport.llm.storage import saved
+from cityreport.llm.skew import joined_by_count
+from cityreport.llm.storage import identified, saved, stored
 from cityreport.llm.textarrays import WORD_PATTERN
 
 # Documents that one pass of pair rounding sees together; each pass leaves one of them open.
 FAN_IN = 256
+# Strata with most units, whose sizes go to all tasks.
+HOT_STRATA = 1000
 
 
 def word_count(text: Column | str) -> Column:
@@ -96,10 +99,10 @@ def pivotal_copies(units: DataFrame, seed: int = 29) -> DataFrame:
     extra * mass then differs from its sum of part * mass by half a unit's mass at
     most, as the last open unit goes to the nearer whole number. Ids are distinct; they alone decide the draws, so reruns agree.
     """
-    sizes = units.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"))
+    sizes = saved(units.groupBy("stratum").agg(F.count(F.lit(1)).alias("n")))
     largest = sizes.agg(F.max("n")).first()[0] or 0
-    nodes = sizes.select(F.col("stratum").alias("of"), F.ceil(F.col("n") / FAN_IN).alias("nodes"))
-    level = units.join(nodes, F.col("stratum") == F.col("of"))
+    nodes = sizes.select("stratum", "n", F.ceil(F.col("n") / FAN_IN).alias("nodes"))
+    level = joined_by_count(units, nodes, ["stratum"], "n", HOT_STRATA)
     level = level.select("id", "stratum", "mass", "part", F.pmod(F.xxhash64(F.lit(seed), "id"), "nodes").alias("node"))
     level = saved(_round_groups(level, seed))
     width = -(-largest // FAN_IN)
@@ -138,11 +141,11 @@ def mix(
     kept = [c for c in rows.columns if c not in results]
     unit = F.when(F.col(id_column).isNotNull(), F.xxhash64(id_column, source)).otherwise(F.xxhash64(F.lit(seed), *kept))
     packed = rows.select(F.struct(*kept).alias("row"), F.col(source).alias("source"), unit.alias("unit"), size.alias("mix_size"))
-    sizes = packed.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
+    narrow = saved(packed.groupBy("unit", "source").agg(F.sum("mix_size").alias("mass")))
+    sizes = narrow.groupBy("source").agg(F.sum("mass").alias("source_size"))
     rates = source_targets(sizes, weights, volume, most)
     rates = saved(rates.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(1.0))).withColumnRenamed("source", "of"))
 
-    narrow = packed.groupBy("unit", "source").agg(F.sum("mix_size").alias("mass"))
     narrow = narrow.join(rates, F.col("source").eqNullSafe(F.col("of")))
     units = narrow.select(
         F.col("unit").alias("id"),
@@ -154,3 +157,23 @@ def mix(
     taken = packed.join(extra, F.col("unit") == F.col("id"))
     taken = taken.join(rates, F.col("source").eqNullSafe(F.col("of")))
     return taken.select("row.*", "mix_size", "source_size", "target", (F.floor("rate") + F.col("extra")).cast("int").alias("copies"))
+
+
+def table_copies(table: DataFrame, text: str = "text", source: str = "source", id_column: str = "doc_id", **options) -> DataFrame:
+    """How often the mixture takes each document of a table read from Parquet files.
+
+    A row per document: file, row, document_id, source, mix_size (its words), source_size,
+    target and copies. `options` are those of `mix`. Words are counted once.
+    """
+    of = lambda name: F.col("document")[name]
+    sizes = identified(table).select("file", "row", of(id_column).alias("document_id"), of(source).alias("source"), word_count(of(text)).alias("words"))
+    return saved(mix(stored(sizes, "word-counts"), F.col("words"), id_column="document_id", **options).drop("words"))
+
+
+def taken_documents(table: DataFrame, copies: DataFrame) -> DataFrame:
+    """The mixture itself: each document whole, as often as `table_copies` says, with its file and row.
+
+    The documents' contents move once, to meet their copies.
+    """
+    taken = identified(table).join(copies.where("copies > 0").select("file", "row", "copies"), ["file", "row"])
+    return taken.withColumn("copy", F.explode(F.expr("array_repeat(1, copies)"))).select("document", "file", "row")

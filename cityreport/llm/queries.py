@@ -18,19 +18,20 @@ from cityreport.llm.ngrams import score_column
 from cityreport.llm.phrases import phrases
 from cityreport.llm.pieces import load_vocabulary, with_tokens
 from cityreport.llm.quality import COUNTS, train_quality, with_quality
-from cityreport.llm.storage import read_table
+from cityreport.llm.storage import new_folder, read_table, stored
 from cityreport.llm.tokencounts import with_token_counts
 from cityreport.llm.toxicity import train_toxicity
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of every document, in 8 shards of equal row counts and equal source mixture."""
+    """Shard and slot of every document, as found in 8 written shards of equal row counts and equal source mixture."""
+    written = new_folder(spark, "shards")
+    sharding.write_table_in_shards(read_table(spark, folder, "documents"), written, shards=8)
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, folder, "documents").select(
-        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    return spark.read.parquet(written).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source",
     )
-    placed = sharding.interleave(rows, shards=8)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +72,15 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mixture of all sources takes."""
-    rows = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    mixed = mixing.mix(rows, F.col("size"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    """How many words of each document a written mixture of all sources holds."""
+    documents = read_table(spark, folder, "documents")
+    mixed = mixing.table_copies(documents)
+    written = stored(mixing.taken_documents(documents, mixed), "mixture")
+    held = written.groupBy("file", "row").agg(F.sum(mixing.word_count("document.text")).alias("taken"))
+    return mixed.join(held, ["file", "row"], "left").select(
+        F.col("document_id").alias("doc_id"), F.col("mix_size").alias("size"), "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "source", "copies",
+    )
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,19 +36,22 @@ def _random_looking(part: str) -> bool:
 
 
 def _near(spans: list[Span], others: list[Span], reach: int) -> np.ndarray:
-    """Which spans have one of the others at most `reach` characters before or after them."""
+    """Which spans have one of the others at most `reach` characters before or after them, without overlapping it."""
     starts = np.sort(np.array([s for _, s, _ in others], np.int64))
     ends = np.sort(np.array([e for _, _, e in others], np.int64))
     from_, to = (np.array([x[i] for x in spans], np.int64) for i in (1, 2))
-    # All others but those that start too late or end too early.
-    return np.searchsorted(starts, to + reach, "right") > np.searchsorted(ends, from_ - reach, "left")
+    # All others but those that start too late or end too early, and of these all but the overlapping ones.
+    in_reach = np.searchsorted(starts, to + reach, "right") - np.searchsorted(ends, from_ - reach, "left")
+    overlapping = np.searchsorted(starts, to, "left") - np.searchsorted(ends, from_, "right")
+    return in_reach > overlapping
 
 
 def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
-    """Weak parts whose complement stands within `reach` characters.
+    """Weak parts whose complement stands beside them, within `reach` characters.
 
-    A key needs an identifier (or an access id) in its scope, an identifier needs
-    a key, and an endpoint needs both.
+    A key needs an identifier (or an access id), an identifier needs a key, and an
+    endpoint needs a key that has its identifier. No part vouches for itself: a
+    complement is another stretch of the text.
     """
     spans = lambda kind, part: [(kind, *m.span(part[1])) for m in part[0].finditer(text)]
     identifiers = spans("identifier", IDENTIFIER)
@@ -57,14 +60,9 @@ def linked_spans(text: str, strong: list[Span], reach: int) -> list[Span]:
         return []
     weak_keys = spans("key", KEY) + [s for s in spans("key", BARE_KEY) if _random_looking(text[s[1] : s[2]])]
     keys = weak_keys + [s for s in strong if s[0] == "assign"]
-    if not keys:
-        return []
-    out = []
-    for found, needs in ((identifiers, (keys,)), (weak_keys, (names,)), (spans("endpoint", ENDPOINT), (keys, names))):
-        if found:
-            linked = np.logical_and.reduce([_near(found, others, reach) for others in needs])
-            out += [span for span, ok in zip(found, linked, strict=True) if ok]
-    return out
+    linked = lambda found, others: [s for s, ok in zip(found, _near(found, others, reach), strict=True) if ok] if found and others else []
+    paired = linked(keys, names)
+    return linked(identifiers, keys) + [s for s in paired if s[0] == "key"] + linked(spans("endpoint", ENDPOINT), paired)
 
 
 def spans_of(text: str | None, reach: int = 200) -> list[Span]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityreport.llm.storage import identified
+
 # Ranks are counted within slices of the hash range and of the (0, 1) range of
 # fractional ranks, so no source and no shard has to be sorted by one task.
 SLICES = 4096
@@ -60,3 +62,16 @@ def write_shards(placed: DataFrame, folder: str, files_per_shard: int = 1) -> No
     shards = placed.agg(F.max("shard")).first()[0] or 0
     ordered = placed.repartitionByRange((shards + 1) * files_per_shard, "shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def write_table_in_shards(table: DataFrame, folder: str, shards: int = 8, source: str = "source", seed: int = 17) -> None:
+    """Interleave a table read from Parquet files and write it whole, one folder per shard, with each row's slot.
+
+    Rows are ranked without their contents, which then move once, to the task that writes them.
+    Each file is in slot order and holds a random part of its shard. Repeated rows and ids are all
+    written. Existing columns named shard or slot are replaced.
+    """
+    rows = identified(table.drop("shard", "slot"))
+    placed = interleave(rows.select("file", "row", F.col("document")[source].alias("source")), shards, seed=seed)
+    whole = rows.join(placed.select("file", "row", "shard", "slot"), ["file", "row"]).select("document.*", "shard", "slot")
+    whole.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

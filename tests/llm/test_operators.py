@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cityreport.llm import chat, duplicates, layouts, mixing, ngrams, pieces, quality, secrets
+from cityreport.llm import chat, duplicates, layouts, mixing, ngrams, pieces, quality, queries, secrets
 from cityreport.llm.dom import features, read_page
 from cityreport.llm.extraction import _labelled, article_texts, chosen_nodes, train_extractor
 from cityreport.llm.graph import components
 from cityreport.llm.neighbours import hilbert_keys, nearest
 from cityreport.llm.sharding import interleave, write_shards
+from cityreport.llm.storage import Tables, stored
 from cityreport.llm.toxicity import train_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -262,12 +264,64 @@ def test_secrets(spark, odd_documents):
     assert odd_documents.where(F.size(secrets.secret_spans("text")) == 0).count() == 10
 
 
+def test_no_part_of_a_credential_vouches_for_itself():
+    # Made-up credentials.
+    assert secrets.spans_of("username: Xk3jd9Lm2Pq8Rt5Vw7Yz1") == []
+    assert secrets.spans_of("username: Xk3jd9Lm2Pq8Rt5Vw7Yz1 at host: db.example.com") == []
+    rng = random.Random(9)
+    parts = ["user: bob", "username: Xk3jd9Lm2Pq8Rt5Vw7Yz1", "pwd=hunter22", "token = abcdefghijkl", "AKIA" + "B2" * 8, "host=db.example", "http://x.y/z", "words in between", "Zk3jd9Lm2Pq8Rt5Vw7Yz1"]
+    for _ in range(400):
+        text, reach = " ".join(rng.choices(parts, k=rng.randint(1, 6))), rng.randint(1, 40)
+        strong = secrets.strong_spans(text)
+        found = lambda kind, part: [(kind, *m.span(part[1])) for m in part[0].finditer(text)]
+        beside = lambda x, others: any(0 <= o[1] - x[2] <= reach or 0 <= x[1] - o[2] <= reach for o in others)
+        identifiers = found("identifier", secrets.IDENTIFIER)
+        names = identifiers + [s for s in strong if s[0] == "access"]
+        keys = found("key", secrets.KEY) + [s for s in found("key", secrets.BARE_KEY) if secrets._random_looking(text[s[1] : s[2]])]
+        keys += [s for s in strong if s[0] == "assign"]
+        paired = [k for k in keys if beside(k, names)]
+        want = [i for i in identifiers if beside(i, keys)] + [k for k in paired if k[0] == "key"]
+        want += [e for e in found("endpoint", secrets.ENDPOINT) if beside(e, paired)]
+        assert sorted(secrets.linked_spans(text, strong, reach)) == sorted(want), text
+
+
+def test_written_shards_and_mixtures_hold_whole_documents(spark):
+    folder = os.environ["TEST_DATA_DIR"] + "/odd"
+    documents = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    own = [(r["doc_id"], (r["text"] or "").encode()) for r in documents]
+    placed = queries.shards(spark, folder).collect()
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in placed) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in own)
+    for shard in range(8):
+        slots = sorted(r["slot"] for r in placed if r["shard"] == shard)
+        assert slots == list(range(len(slots))) and abs(8 * len(slots) - len(own)) < 8
+    mixed = queries.mixture(spark, folder).collect()
+    assert Counter((r["doc_id"], r["size"]) for r in mixed) == Counter((r["doc_id"], len(WORD.findall(r["text"] or ""))) for r in documents)
+    assert all(r["taken"] == r["copies"] * r["size"] <= 2 * r["size"] for r in mixed)
+
+
+def test_pipeline_stages_keep_columns_with_any_name(spark, odd_documents, tmp_path):
+    docs = odd_documents.withColumnRenamed("unit", "target").withColumn("copies", F.lit("mine")).withColumn("lang", F.lit(None).cast("string"))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs, str(tmp_path)).schema.simpleString() == docs.schema.simpleString()
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).select("doc_id", "target", "copies").distinct().collect()
+    assert {tuple(r) for r in mixed} <= {(r["doc_id"], r["target"], "mine") for r in docs.collect()}
+
+
+def test_tables_of_earlier_stages_are_removed(spark):
+    tables = Tables(spark)
+    first, second = (tables.add(spark.range(n), "numbers") for n in (3, 4))
+    paths = [os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in (first, second)]
+    tables.keep_last()
+    assert [os.path.exists(path) for path in paths] == [False, True] and second.count() == 4
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.stored(stage(spark, docs, folder), name)
+        docs = stored(stage(spark, docs, folder), name)
         assert docs.columns == columns
         assert docs.count() > 700
     assert corpus_pipeline.encode_texts(spark, docs, folder).where("n_tokens > 0").count() > 700
