@@ -12,15 +12,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityreport.llm.quotients import Filter
+from cityreport.llm.quotients import Filter, summed
 from cityreport.llm.storage import stored
 
 # Words, and the signs that no phrase reaches across; on UTF-8 bytes, which keep these signs apart from other characters.
 WORD_OR_BREAK = re.compile(rb"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-CHUNK_BYTES = 8 << 20
-# N-grams that one filter counts, and about as many go to one merging task.
-FILTER_KEYS = 4 << 20
+CHUNK_BYTES = 4 << 20
+# N-grams that one filter counts, and that one merging task gets, about.
+FILTER_KEYS = 1 << 20
+SHARD_KEYS = 1 << 20
+# Words whose n-grams are packed and summed at once.
+WORDS_AT_ONCE = 1 << 17
 SLICES = 4096
 
 CHUNK = "chunk long, words binary, entries array<struct<lang:string, word:string, times:long>>"
@@ -96,25 +99,28 @@ def _count_grams(bits: int, shard_bits: int) -> Callable[[Iterator[pa.RecordBatc
     width = min(64, 3 * bits)
     quotient_bits = min(shard_bits + 8, width)
 
-    def flushed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        low, high = (np.concatenate(x) for x in zip(*held, strict=True))
-        rows = [{"shard": shard, **part} for shard, part in Filter.of(low, high, width, quotient_bits).shards(shard_bits)]
+    def flushed(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        low, high, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
+        rows = [{"shard": shard, **part} for shard, part in Filter.of(low, high, width, quotient_bits, counts).shards(shard_bits)]
         types = [("shard", pa.int32()), *[(c, pa.binary()) for c in ("runs", "low", "high", "counts")]]
         return pa.RecordBatch.from_pylist(rows, pa.schema(types))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for batch in batches:
             for row in range(batch.num_rows):
                 words, places, ids = (batch.column(n)[row] for n in range(3))
                 local = np.frombuffer(words.as_py(), np.uint32)
-                id_of = np.zeros(int(local.max(initial=0)) + 1, np.int64)
+                id_of = np.zeros(int(local.max(initial=0)) + 1, np.uint32)
                 id_of[places.values.to_numpy()] = ids.values.to_numpy()
-                # Zeros before and after let the first and the last pair count.
-                held.append(_packed(np.concatenate(([0], id_of[local], [0])), bits))
-                if sum(len(low) for low, _ in held) >= FILTER_KEYS:
-                    yield flushed(held)
-                    held = []
+                # A zero before the first word lets its pair count; the last word is followed by one already.
+                known = np.concatenate((np.zeros(1, np.uint32), id_of[local]))
+                for start in range(0, len(known), WORDS_AT_ONCE):
+                    low, high = _packed(known[start : start + WORDS_AT_ONCE + 2], bits)
+                    held.append(summed(low, high, np.ones(len(low), np.int64)))
+                    if sum(len(low) for low, _, _ in held) >= FILTER_KEYS:
+                        yield flushed(held)
         if held:
             yield flushed(held)
 
@@ -167,7 +173,7 @@ def gram_counts(rows: DataFrame, text: str, lang: str, least: int) -> tuple[Data
     bits = max(1, size["words"].bit_length())
     if bits > 31:
         raise ValueError(f"{size['words']} frequent words don't fit in 31 bits; raise `least`")
-    shard_bits = min((2 * size["uses"] // FILTER_KEYS).bit_length(), 3 * bits, 20)
+    shard_bits = min((2 * size["uses"] // SHARD_KEYS).bit_length(), 3 * bits, 20)
 
     ids = entries.select("chunk", "place", "lang", "word").join(frequent.select("lang", "word", "id"), ["lang", "word"])
     ids = ids.groupBy("chunk").agg(F.collect_list(F.struct("place", "id")).alias("ids"))
