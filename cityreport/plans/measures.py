@@ -133,7 +133,6 @@ def ride_daily_base(rides: DataFrame, bikes: DataFrame, bike_days: DataFrame | N
         bikes,
         "start_epoch",
         "amount",
-        "duration_s",
         bike_days=bike_days,
     )
     return r.groupBy(epoch_day("start_epoch").alias("day"), "city_id").agg(
