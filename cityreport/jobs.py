@@ -21,7 +21,7 @@ from cityreport.config import (
     RunClock,
 )
 from cityreport.functions.time import run_stamp_text
-from cityreport.plans import bikes, restatement, riders
+from cityreport.plans import bikes, demand, restatement, riders, usage
 from cityreport.plans import measures as m
 from cityreport.plans import report as r
 from cityreport.sources import report_store
@@ -356,6 +356,18 @@ def bike_outages(spark: SparkSession, source: Source, as_of: AsOf = None) -> Dat
     return bikes.outages(t.bikes, t.bike_days, RunClock.of(as_of))
 
 
+def plan_usage(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Per month of purchase and plan: the rides taken while it ran and their price, beside the list price."""
+    t = _t(spark, source)
+    return usage.plan_usage(t.plan_purchases, t.plans, t.rides)
+
+
+def city_ride_forecast(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
+    """Expected rides per city for each of the 14 days after the run day."""
+    t = _t(spark, source)
+    return demand.city_ride_forecast(spark, t.rides, t.bikes, t.cities, RunClock.of(as_of))
+
+
 def active_fleet(spark: SparkSession, source: Source, as_of: AsOf = None) -> DataFrame:
     """Run-day fleet per city under the as-written GPS test, cities above 10 bikes."""
     return m.active_fleet(_t(spark, source).bikes, RunClock.of(as_of), "as_written")

@@ -660,3 +660,21 @@ SELECT bike_id, min(day) AS first_day, max(day) AS last_day, CAST(max(day) - min
        (arg_max(struct_pack(c := city_id), day)).c AS city_id,
        (arg_max(struct_pack(e := error_status), day)).e AS error_status, max(day) = DATE '2024-06-30' AS ongoing
 FROM out_of_service GROUP BY bike_id, since"""
+
+PLAN_USAGE_SQL = """
+WITH bought AS (
+  SELECT DISTINCT ON (purchase_id) p.purchase_id, p.user_id, p.plan_id, p.started_at, p.ends_at, l.price, l.ride_limit
+  FROM plan_purchases p LEFT JOIN plans l ON l.plan_id = p.plan_id),
+covered AS (
+  SELECT b.purchase_id, r.amount
+  FROM rides r JOIN bought b ON b.user_id = r.user_id
+    AND make_timestamp(r.start_epoch * 1000000) >= b.started_at AND make_timestamp(r.start_epoch * 1000000) < b.ends_at
+  WHERE r.status <> 5
+  QUALIFY row_number() OVER (PARTITION BY r.ride_id ORDER BY b.started_at DESC, b.purchase_id DESC) = 1),
+used AS (
+  SELECT b.*, count(c.purchase_id) AS n, coalesce(sum(c.amount), 0) AS worth
+  FROM bought b LEFT JOIN covered c ON c.purchase_id = b.purchase_id GROUP BY ALL)
+SELECT CAST(date_trunc('month', started_at) AS DATE) AS month, plan_id, count(*) AS purchases,
+       sum(price) AS list_value, sum(n) AS rides, sum(worth) AS ride_value, count(*) FILTER (n = 0) AS unused,
+       count(*) FILTER (n > ride_limit) AS over_limit, count(*) FILTER (worth >= price) AS paid_off
+FROM used GROUP BY 1, 2"""

@@ -65,6 +65,7 @@ CASES = {
     "rider_retention": (jobs.rider_retention, sql.RIDER_RETENTION_SQL),
     "bike_overlapping_rides": (jobs.bike_overlapping_rides, sql.BIKE_OVERLAPPING_RIDES_SQL),
     "bike_outages": (jobs.bike_outages, sql.BIKE_OUTAGES_SQL),
+    "plan_usage": (jobs.plan_usage, sql.PLAN_USAGE_SQL),
     "report_restatement": (jobs.report_restatement, sql.REPORT_RESTATEMENT_SQL),
     "city_daily_report_fresh_gps": (jobs.city_daily_report_fresh_gps, sql.CITY_DAILY_REPORT_FRESH_GPS_SQL),
     "city_daily_report_unrounded_shares": (
