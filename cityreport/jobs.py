@@ -579,3 +579,22 @@ def registrations_stream(
 
     sign_ups = read_table_stream(spark, source, "riders", max_files_per_trigger)
     return _run_stream(spark, registration_updates(sign_ups), "registrations-stream", target)
+
+
+def city_report_live(
+    spark: SparkSession,
+    source: str,
+    as_of: AsOf = None,
+    store: str | None = None,
+    config: ReportConfig = ReportConfig(),
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The run day's report from all facts so far, of which only those that arrived since the last call are read.
+
+    ``store`` keeps what earlier calls have read; without it a new one is begun.
+    """
+    from cityreport.streaming.live_report import live_report, take_in
+
+    store = store or report_store.new_table_path(spark, "live-report")
+    take_in(spark, source, store, max_files_per_trigger)
+    return live_report(spark, _t(spark, source), store, RunClock.of(as_of), config)

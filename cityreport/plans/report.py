@@ -98,19 +98,14 @@ CUMULATIVES = {
 
 
 def ride_allocations(
-    rides: DataFrame,
-    bikes: DataFrame,
-    subscription_totals: DataFrame,
-    plan_totals: DataFrame,
-    share_scale: int | None,
-    bike_days: DataFrame | None = None,
+    daily: DataFrame, subscription_totals: DataFrame, plan_totals: DataFrame, share_scale: int | None
 ) -> DataFrame:
-    """ride_daily's daily values with the subscription and plan allocations.
+    """The daily ride values with the subscription and plan allocations.
 
     Both allocations have one row per ride-share row, which is one row per
     ride_daily row, so the three share their keys.
     """
-    shares = m.with_ride_share(m.ride_daily_base(rides, bikes, bike_days), share_scale)
+    shares = m.with_ride_share(daily, share_scale)
     with_totals = shares.join(
         subscription_totals.select("day", F.col("day_total").alias("subscription_total")), "day", "left"
     ).join(plan_totals.select("day", F.col("day_total").alias("plan_total")), "day", "left")
@@ -127,6 +122,16 @@ def ride_allocations(
     )
 
 
+def gateway_series(sums: DataFrame) -> DataFrame:
+    """The four gateway flows' daily values, from each flow's sum and row count."""
+    values = []
+    for name, (_, mode) in m.GATEWAY_FLOWS.items():
+        raw = F.col(f"{name}_sum")
+        value = F.coalesce(raw, F.lit(0)) if mode == "zero_day" else raw
+        values.append(F.when(F.col(f"{name}_rows") > F.lit(0), value).alias(name))
+    return sums.select("day", "city_id", *values, *[f"{name}_rows" for name in m.GATEWAY_FLOWS])
+
+
 def daily_series(
     tables: Tables, clock: RunClock, config: ReportConfig, start: dt.date, end: dt.date
 ) -> list[DataFrame]:
@@ -142,26 +147,15 @@ def daily_series(
         fleet = m.active_fleet(tables.bikes, clock, config.gps_rule)
     else:
         fleet = m.dated_fleet(tables.bikes, bike_days, clock, config.gps_rule, start, end)
-    flows = list(m.GATEWAY_FLOWS)
-    sums = m.trade_flow_sums(tables.trades, flows)
-    gateway_values = []
-    for name in flows:
-        _, mode = m.GATEWAY_FLOWS[name]
-        raw = F.col(f"{name}_sum")
-        value = F.coalesce(raw, F.lit(0)) if mode == "zero_day" else raw
-        gateway_values.append(F.when(F.col(f"{name}_rows") > F.lit(0), value).alias(name))
-    gateways = sums.select("day", "city_id", *gateway_values, *[f"{f}_rows" for f in flows])
     return [
         ride_allocations(
-            tables.rides,
-            tables.bikes,
+            m.ride_daily_base(tables.rides, tables.bikes, bike_days),
             m.subscription_day_totals(tables.trades),
             m.plan_day_totals(tables.plan_purchases, tables.plans),
             config.share_scale,
-            bike_days,
         ),
         fleet,
-        gateways,
+        gateway_series(m.trade_flow_sums(tables.trades, list(m.GATEWAY_FLOWS))),
         m.registrations_daily(tables.riders).withColumn("registration_row", F.lit(1)),
         m.same_day_activation(tables.rides, tables.riders, (start, end)),
         m.ride_debt_daily(tables.rides, tables.ride_payments, tables.bikes, bike_days).withColumn("debt_row", F.lit(1)),
@@ -250,7 +244,11 @@ def aligned_series(
     start = config.calendar_start if start is None else start
     end = clock.day if end is None else end
     grid = m.city_day_grid(spark, tables.cities, start, end)
-    series = daily_series(tables, clock, config, start, end)
+    return aligned(grid, daily_series(tables, clock, config, start, end), config)
+
+
+def aligned(grid: DataFrame, series: list[DataFrame], config: ReportConfig) -> DataFrame:
+    """The series at each grid row's (day, city_id), with running totals as the options ask."""
     if config.cumulative == "carry_forward":
         return _aligned_carried(grid, series)
     return _aligned_on_active_days(grid, series)
