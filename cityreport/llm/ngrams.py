@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityreport.llm.storage import saved
 from cityreport.llm.textarrays import Joined, mixed, portions, window_hashes
 
 
@@ -101,11 +102,16 @@ def score_column(model: Model, text: Column | str) -> Column:
 
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, label: str, id_column: str, text_column: str, most: int, seed: int) -> DataFrame:
-    """text and label (0 or 1) of at most `most` labelled rows, chosen by a hash of their id."""
-    chosen = labels.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64(F.lit(seed), "id"), "id", "label").limit(most)
+    """id, text and label (0 or 1) of at most `most` labelled rows, one for each id, chosen by a hash of their id.
+
+    The texts are searched for them once and the rows saved, so that training reads no others.
+    Of several texts or labels of an id one is taken, always the same.
+    """
+    chosen = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.min(label).alias("label"))
+    chosen = chosen.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(most)
     texts = texts.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.join(F.broadcast(chosen), "id")  # `most` rows of two numbers
+    found = texts.join(F.broadcast(chosen), "id")  # `most` rows of two numbers
+    return saved(found.groupBy("id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text")))
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 60) -> tuple[np.ndarray, float]:

@@ -18,8 +18,7 @@ def train_toxicity(
     """A model of whole texts whose score is high where label 1 is likely.
 
     At most `most` labelled rows are read, chosen by a hash of their id. Rows with a
-    null label, or labels without a document, don't count. A repeated id counts once
-    per document and label. Without rows of both labels every text scores the same.
+    null label, or labels without a document, don't count. A repeated id counts once. Without rows of both labels every text scores the same.
     Score columns with `ngrams.score_column`.
     """
     return fit(labelled_sample(documents, labels, label, id_column, text_column, most, seed), GRAMS, features=1024, penalty=1e-4, count_ratios=True)

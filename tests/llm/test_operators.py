@@ -171,6 +171,13 @@ def test_classifiers_on_held_out_rows(spark, odd_documents, no_documents, label)
     assert train(no_documents, labels).scores(["x", None]).tolist() == [0.5, 0.5]
 
 
+def test_training_takes_one_row_of_a_very_common_id(spark):
+    documents = spark.range(50_000).selectExpr("if(id < 49990, 1, id) as doc_id", "concat('text ', id) as text")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (49_991, 1), (49_992, None), (7, 0), (None, 1)], "doc_id long, toxic int")
+    sample = ngrams.labelled_sample(documents, labels, "toxic", "doc_id", "text", 10, 7)
+    assert sorted((r["id"], r["label"]) for r in sample.collect()) == [(1, 0), (49_991, 1)]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some full of control strings.
     rows = [
