@@ -80,7 +80,7 @@ def _report_frame(df: DataFrame) -> DataFrame:
     return df.select(*REPORT_COLUMNS)
 
 
-class _Folders:
+class Folders:
     """Folders below a table's folder, in whatever file system it lies."""
 
     def __init__(self, spark: SparkSession, target: str):
@@ -95,12 +95,19 @@ class _Folders:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def days(self, name: str) -> list[str]:
-        """Names of the day folders inside a folder; none if it is absent."""
+    def names(self, name: str, start: str) -> list[str]:
+        """Names inside a folder that begin with start; none if the folder is absent."""
         if not self.exists(name):
             return []
         found = [status.getPath().getName() for status in self._files.listStatus(self._at(name))]
-        return sorted(day for day in found if day.startswith("day="))
+        return sorted(inner for inner in found if inner.startswith(start))
+
+    def days(self, name: str) -> list[str]:
+        return self.names(name, "day=")
+
+    def remove(self, name: str) -> None:
+        """Remove a folder; callers name only those that they wrote themselves."""
+        self._files.delete(self._at(name), True)
 
     def move(self, name: str, to: str) -> None:
         if self.exists(to):
@@ -109,13 +116,10 @@ class _Folders:
         if not self._files.rename(self._at(name), self._at(to)):
             raise OSError(f"could not move {self.target}/{name} to {to}")
 
-    def remove(self, name: str) -> None:
-        self._files.delete(self._at(name), True)
-
 
 def finish_replacements(spark: SparkSession, target: str) -> None:
     """Complete each day's replacement that a stopped run left half done, or undo it if its new rows are missing."""
-    folders = _Folders(spark, target)
+    folders = Folders(spark, target)
     run = uuid.uuid4().hex
     for day in folders.days("_replacing"):
         folders.move(f"_replacing/{day}", f"_replaced/{run}/{day}" if folders.exists(day) else day)
@@ -134,7 +138,7 @@ def append_report(df: DataFrame, target: str | JdbcTarget) -> None:
 def replace_day(df: DataFrame, target: str) -> None:
     """Replace the rows of the days present in ``df``, one day after another; other days are untouched."""
     finish_replacements(df.sparkSession, target)
-    folders = _Folders(df.sparkSession, target)
+    folders = Folders(df.sparkSession, target)
     run = uuid.uuid4().hex
     incoming = f"_incoming-{run}"
     _report_frame(df).repartition("day").write.partitionBy("day").parquet(f"{target}/{incoming}")
@@ -152,7 +156,7 @@ def read_report(spark: SparkSession, target: str | JdbcTarget) -> DataFrame:
     """The report table's content with the report's column order and types."""
     if isinstance(target, JdbcTarget):
         return _report_frame(spark.read.jdbc(target.url, target.table, properties=target.properties))
-    folders = _Folders(spark, target)
+    folders = Folders(spark, target)
     rows = _report_frame(spark.read.schema(REPORT).parquet(target))
     for day in folders.days("_replacing"):
         if not folders.exists(day):

@@ -92,7 +92,7 @@ def test_scratch_dir_comes_from_the_session(spark):
 
 def _stop_at(monkeypatch, step: int) -> None:
     """Let the given folder move, counted from 1, end the run before it happens."""
-    move, calls = report_store._Folders.move, []
+    move, calls = report_store.Folders.move, []
 
     def stopping(self, name, to):
         calls.append(name)
@@ -100,7 +100,7 @@ def _stop_at(monkeypatch, step: int) -> None:
             raise KeyboardInterrupt
         move(self, name, to)
 
-    monkeypatch.setattr(report_store._Folders, "move", stopping)
+    monkeypatch.setattr(report_store.Folders, "move", stopping)
 
 
 def _day_rows(spark, day: dt.date, city_name: str, cities: int = 3):

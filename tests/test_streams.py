@@ -102,3 +102,22 @@ def test_one_task_writes_a_batch_that_many_tasks_made(spark, tmp_path):
     daily_totals.write_batch(changed, str(tmp_path), 0)
     assert len(list(tmp_path.glob("batch=0/*.parquet"))) == 1
     assert spark.read.parquet(str(tmp_path / "batch=0")).select("task").distinct().count() == 4
+
+
+def test_merged_batches_keep_the_number_of_folders_bounded(spark, odd, monkeypatch):
+    monkeypatch.setattr(daily_totals, "MERGED_AT_ONCE", 2)
+    folder, staging, files = _split_source(spark, odd, "rides", 9, upto=7)
+    target = new_table_path(spark, "ride-daily")
+    jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=1)
+    path = target.removeprefix("file:")
+    # Batches 0 to 3 are in merged=3, whose successor merged=5 readers may not know yet.
+    assert sorted(f for f in os.listdir(path) if f[0] not in "._") == ["batch=4", "batch=5", "batch=6", "merged=3", "merged=5"]
+    # A stop while merging leaves a folder without its file; the next run writes it again.
+    os.makedirs(os.path.join(path, "merged=7"))
+    for f in files[7:]:
+        os.link(os.path.join(staging, f), os.path.join(folder, "rides.parquet", f))
+    got = jobs.ride_daily_stream(spark, folder, target, max_files_per_trigger=1)
+    want = jobs.ride_daily(spark, odd).select("day", "city_id", "rides", "gross", "bonus", "minutes")
+    assert _rows(got) == _rows(want)
+    assert daily_totals._last_merged(daily_totals.Folders(spark, target)) == 7
+    assert {"batch=4", "batch=5", "merged=3"} <= set(os.listdir(path))  # an earlier run's folders stay
