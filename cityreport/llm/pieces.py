@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,9 @@ CHARS_AT_ONCE = 1 << 20
 UNITS_AT_ONCE = 15_000
 UNITS_KEPT = 200_000
 ROWS_AT_ONCE = 400
+# Units with more characters are relaxed on their own, as a step over all units would then hold few edges.
+LONG_UNIT = 1_000
+EDGES_AT_ONCE = 1 << 16
 _NEVER = np.int64(1) << 40
 
 
@@ -204,6 +208,33 @@ class Encoder:
         place = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
         return suffixes[place].astype(np.int32), np.repeat(self.lengths.astype(np.int32), count), np.repeat(self.used.astype(np.int32), count)
 
+    def relax_alone(self, start: np.ndarray, length: np.ndarray, piece: np.ndarray) -> tuple[list[int], list[int]]:
+        """Ends and pieces of the encoding of one unit, from all its edges.
+
+        All pairs of edges that meet are judged first, many at once; the walk over the
+        positions then only looks them up.
+        """
+        order = np.lexsort((start, start + length))
+        start, end, piece = start[order].astype(np.int64), (start + length)[order], piece[order].astype(np.int64)
+        first, after = np.searchsorted(end, start), np.searchsorted(end, start, "right")
+        apart: set[int] = set()
+        for some in range(0, len(start), EDGES_AT_ONCE):
+            low, count = first[some : some + EDGES_AT_ONCE], (after - first)[some : some + EDGES_AT_ONCE]
+            before = piece[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
+            then = np.repeat(piece[some : some + EDGES_AT_ONCE], count)
+            pairs = np.unique((before * self.size + then)[(before >= 0) & (then >= 0)])
+            apart.update(pairs[self.fit(pairs // self.size, pairs % self.size)].tolist())
+        size = int(end[-1]) + 1
+        last, came = [-2] * size, [-1] * size
+        for s, e, p in zip(start.tolist(), end.tolist(), piece.tolist()):
+            if came[e] < 0 and (last[s] < 0 or p < 0 or last[s] * self.size + p in apart):
+                last[e], came[e] = p, s
+        ends, at = [], size - 1
+        while at > 0:
+            ends.append(at)
+            at = came[at]
+        return ends, [last[e] for e in ends]
+
     def learn(self, names: list[str]) -> None:
         """Encode units not met before, given by their names."""
         units = [name if name.startswith("\n") else SPACE + name for name in names]
@@ -219,11 +250,21 @@ class Encoder:
         odd = np.flatnonzero(~single)
         start, length, piece = (np.concatenate(x, dtype=np.int32, casting="same_kind") for x in ((start, odd), (length, np.ones_like(odd)), (piece, np.full_like(odd, -1))))
         offset = start - np.repeat(begins, lengths + 1).astype(np.int32)[start]
+        found = []
+        long = np.flatnonzero(lengths > LONG_UNIT)
+        for i in long.tolist():
+            inside = np.flatnonzero((start >= begins[i]) & (start < begins[i] + lengths[i]))
+            ends, pieces = self.relax_alone(offset[inside], length[inside], piece[inside])
+            found.append((np.full(len(ends), i), begins[i] + np.array(ends), np.array(pieces)))
+        if len(long):
+            rest = np.repeat(lengths <= LONG_UNIT, lengths + 1)[start]
+            start, length, piece, offset = start[rest], length[rest], piece[rest], offset[rest]
+        short = np.flatnonzero(lengths <= LONG_UNIT)
         order = np.argsort(offset)
         start, length, piece = start[order], length[order], piece[order]
         last, came = np.full(len(codes) + 1, -3, np.int64), np.zeros(len(codes) + 1, np.int64)
         last[begins] = -2
-        steps = np.searchsorted(offset[order], np.arange(lengths.max() + 1))
+        steps = np.searchsorted(offset[order], np.arange(lengths[short].max(initial=0) + 1))
         for first, end in zip(steps, steps[1:]):
             s, n, p = start[first:end], length[first:end], piece[first:end]
             before = last[s]
@@ -233,8 +274,8 @@ class Encoder:
                 good[both] = self.fit(before[both], p[both])
             s, n, p = s[good], n[good], p[good]
             last[s + n], came[s + n] = p, s
-        # Walk all units back from their ends at once.
-        at, owner, found = begins + lengths, np.arange(len(units)), []
+        # Walk all these units back from their ends at once.
+        at, owner = (begins + lengths)[short], short
         while len(at):
             found.append((owner, at, last[at]))
             at = came[at]
@@ -249,7 +290,7 @@ class Encoder:
         for i, (name, first, end) in enumerate(zip(names, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)):
             if i in unknown:
                 ids = [[p] if p >= 0 else [self.v.bytes_from + b for b in chr(codes[e - 1]).encode("utf-8", "replace")] for p, e in zip(piece[first:end].tolist(), at[first:end].tolist())]
-                self.known[name] = np.array(sum(ids, []), np.int32).tobytes()
+                self.known[name] = np.array(list(chain.from_iterable(ids)), np.int32).tobytes()
             else:
                 self.known[name] = whole[4 * first : 4 * end]
 

@@ -62,6 +62,18 @@ def test_tokens_equal_those_of_the_library(spark, odd_documents, no_documents):
     assert pieces.with_tokens(no_documents, vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("letters", ["x", "abcdethn isor", "ab中文字漢🙂é\x01=-", "ACGT0123456789+/"])
+def test_long_texts_without_spaces_have_the_librarys_tokens(letters):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(6)
+    long = ["".join(rng.choices(letters.replace(" ", ""), k=n)) for n in (999, 1_000, 1_001, 20_000)]
+    texts = [long[3], f"some words {long[2]} and more {long[1]}\n{long[0]}", "short"]
+    encoder = pieces.Encoder(pieces.load_vocabulary())
+    assert [ids.tolist() for ids in encoder.encode(texts)] == model.encode(texts)
+
+
 def test_extraction_finds_articles_in_new_layouts():
     trees = train_extractor(300)
     rng = np.random.default_rng(77)
