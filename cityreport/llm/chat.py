@@ -82,11 +82,12 @@ def format_conversations(turns: DataFrame, template: Template = TEMPLATE) -> Dat
     text or role is empty. `segments` are the pieces of `formatted` in order, with
     loss set on exactly the texts a model learns to write. `valid` tells whether a
     finite-state machine over the roles accepts their order; conversations it
-    rejects are formatted all the same. Rows without a conv_id form one
-    conversation. An empty table gives no rows.
+    rejects are formatted all the same. Each row without a conv_id is a
+    conversation of its own. An empty table gives no rows.
     """
     row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    grouped = turns.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    grouped = grouped.unionByName(turns.where("conv_id is null").select("conv_id", F.array(row).alias("turns")))
 
     def pieces(t: Column) -> Column:
         def segment(text: Column, loss: bool) -> Column:

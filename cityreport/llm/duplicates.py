@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityreport.llm.graph import components
+from cityreport.llm.skew import joined_by_count
 from cityreport.llm.storage import saved
 from cityreport.llm.textarrays import Joined, mixed, portions, window_hashes
 
@@ -21,6 +22,8 @@ PERCENT = 85
 MANTISSA = 10
 # Different texts compared by one task at most twice this many.
 BLOCK = 512
+# Sets with the most copies that are sent to all tasks, so that none of them fills one task.
+COMMON_SETS = 1_000
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -203,7 +206,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     rows = saved(texts.select("id", _sketched("text", kind).alias("s")).select("id", "s.*"))
     same = ["size", "one", "two"]
     some = rows.where("size > 0 and id is not null")
-    classes = some.groupBy(*same).agg(F.min("id").alias("first"))
+    classes = some.groupBy(*same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    repeated = some.groupBy("id").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     nth = Window.partitionBy(*same).orderBy("id")
     heads = some.withColumn("nth", F.row_number().over(nth)).where("nth = 1")
 
@@ -220,8 +224,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     pairs = pairs.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
     linked = components(pairs.mapInPandas(lambda batches: _link_groups(batches, kind), "a long, b long").unionByName(
         # Rows that repeat an id with another text tie the sets of both together.
-        some.join(classes, same).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+        some.join(repeated, "id", "left_semi").join(classes, same).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     ))
-    return rows.join(linked, F.col("id") == F.col("node"), "left").select(
+    # Exact copies stay out of the links: each takes the component of its set.
+    of_sets = classes.join(linked, F.col("first") == F.col("node"), "left").select(*same, "copies", F.coalesce("component", "first").alias("component"))
+    of_ids = joined_by_count(some.select("id", *same), saved(of_sets), same, "copies", COMMON_SETS).groupBy("id").agg(F.min("component").alias("component"))
+    return rows.join(of_ids.withColumnRenamed("id", "node"), F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

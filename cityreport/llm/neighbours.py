@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +87,28 @@ def _search(k: int):
     return search
 
 
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _balls(candidates: DataFrame) -> DataFrame:
+    """centre and radius of each stretch: all its vectors lie within that distance of the centre."""
+    centres = candidates.groupBy("stretch").agg(vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("centre"))
+    gap = F.zip_with("vector", "centre", lambda x, y: x - y)
+    return candidates.join(centres, "stretch").groupBy("stretch").agg(F.first("centre").alias("centre"), F.sqrt(F.max(_dot(gap, gap))).alias("radius"))
+
+
+def _promising(asking: DataFrame, balls: DataFrame, last: DataFrame) -> DataFrame:
+    """The queries with those stretches that may hold a vector as near as the last one found; all where fewer than k were."""
+    floors = last.select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    vector = F.col("vector")
+    most = _dot(vector, F.col("centre")) + F.sqrt(_dot(vector, vector)) * F.col("radius")
+    rounding = 1e-9 * (1 + F.abs("floor"))
+    return asking.join(balls, "stretch").join(floors, "id", "left").where(F.col("floor").isNull() | (most >= F.col("floor") - rounding))
+
+
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4, reach: int | None = 1,
+    vectors: DataFrame, is_query: Column, k: int = 20, curves: int = 4, reach: int = 1, exact: bool = False,
     id_column: str = "vec_id", vector_column: str = "embedding",
 ) -> DataFrame:
     """query_id, rank (from 1), vec_id and score (inner product) of each query's k nearest rows found.
@@ -94,8 +116,12 @@ def nearest(
     Each curve puts all vectors in an order that keeps near ones together, and is cut
     into stretches of about STRETCH vectors. A query meets the stretch it lies in and
     `reach` stretches on either side, on every curve; what the curves find is merged
-    and ranked by exact inner products, ties to the smaller id. With reach=None a
-    query meets every stretch of one curve, so the result is exact.
+    and ranked by exact inner products, ties to the smaller id.
+
+    With exact=True a query then also meets each further stretch of the first curve that
+    may hold a nearer vector: with centre c and radius r of a stretch, no inner product
+    with q is above q.c + |q| r. Where near vectors lie together few stretches are left;
+    where vectors spread evenly over many directions nearly all are.
 
     A query never finds rows with its own id. Null or zero vectors, those with null or
     non-finite components, and those of another length than most take no part. Of
@@ -109,7 +135,9 @@ def nearest(
     common = rows.groupBy("length").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").first()
     size = common["n"] if common else 0
     rows = rows.where(F.col("length") == (common["length"] if common else 0)).drop("length")
-    curves = 1 if reach is None else curves
+    stretches = max(1, -(-size // STRETCH))
+    if stretches <= reach + 1:  # every query meets every stretch of any curve
+        curves = 1
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,13 +147,12 @@ def nearest(
                     yield batch.assign(curve=curve, key=_curve_keys(stacked, curve))
 
     copies = Window.partitionBy("vector").orderBy("id")
-    numbered = rows.withColumn("copy", F.dense_rank().over(copies)).withColumn("repeats", F.lag("id").over(copies).eqNullSafe(F.col("id")))
-    candidates = numbered.where((F.col("copy") <= k + 1) & ~F.col("repeats")).select("id", "vector")
+    numbered = rows.select("id", "vector").distinct().withColumn("copy", F.row_number().over(copies))
+    candidates = numbered.where(F.col("copy") <= k + 1).drop("copy")
     kind = "id long, vector array<double>, curve int, key long"
     candidates = saved(candidates.mapInPandas(keyed, kind))
     queries = rows.where("asks").select("id", "vector").distinct().mapInPandas(keyed, kind)
 
-    stretches = max(1, -(-size // STRETCH))
     steps = [i / stretches for i in range(1, stretches)]
     # A few numbers per curve and stretch: where along its curve each stretch begins.
     cuts = candidates.groupBy("curve").agg(F.percentile_approx("key", steps, 100 * stretches).alias("cuts")) if steps else None
@@ -137,12 +164,25 @@ def nearest(
         return found.withColumn("stretch", F.size(F.filter("cuts", lambda c: c < F.col("key")))).drop("cuts")
 
     groups = max(1, -(-size // (QUERIES * 8)))
-    near = F.sequence(F.lit(0), F.lit(stretches - 1)) if reach is None else F.sequence(
-        F.greatest(F.col("stretch") - reach, F.lit(0)), F.least(F.col("stretch") + reach, F.lit(stretches - 1))
-    )
-    asking = placed(queries).select("id", "vector", "curve", F.explode(near).alias("stretch"), F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
     asked = placed(candidates).select("id", "vector", "curve", "stretch", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
     keys = ["curve", "stretch", "part"]
-    found = asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    def compared(asking: DataFrame, asked: DataFrame) -> DataFrame:
+        """The k best candidates of each query in the stretch it is given with."""
+        asking = asking.select("id", "vector", "curve", "stretch", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
+        return asking.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(_search(k), "query_id long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    asking = placed(queries)
+    near = F.sequence(F.greatest(F.col("stretch") - reach, F.lit(0)), F.least(F.col("stretch") + reach, F.lit(stretches - 1)))
+    found = best(compared(asking.withColumn("stretch", F.explode(near)), asked))
+    if not exact or stretches <= reach + 1:
+        return found
+    found = saved(found)
+    every = asking.where("curve = 0").withColumn("own", F.col("stretch")).withColumn("stretch", F.explode(F.sequence(F.lit(0), F.lit(stretches - 1))))
+    further = _promising(every.where(F.abs(F.col("own") - F.col("stretch")) > reach), _balls(placed(candidates).where("curve = 0")), found.where(F.col("rank") == k))
+    return best(found.drop("rank").unionByName(compared(further, asked.where("curve = 0"))))

@@ -104,10 +104,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one.
 
-    The vectors spread evenly over all directions, where near neighbours lie apart on
-    any curve; so each query meets every stretch.
+    Neighbours are first looked for along the curves, then in every other stretch that may
+    hold a nearer one, so none is missed.
     """
-    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, reach=None)
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, exact=True)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cityreport.llm import chat, duplicates, layouts, mixing, ngrams, pieces, quality, queries, secrets
+from cityreport.llm import chat, duplicates, layouts, mixing, neighbours, ngrams, pieces, quality, queries, secrets
 from cityreport.llm.dom import features, read_page
 from cityreport.llm.extraction import _labelled, article_texts, chosen_nodes, train_extractor
 from cityreport.llm.graph import components
@@ -142,6 +142,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, odd_documents, n
     assert duplicates.near_duplicates(no_documents).count() == 0
 
 
+def test_copies_of_common_texts_and_ids_with_several_texts(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "COMMON_SETS", 2)
+    # Made-up texts: many copies of two, few of two others, and ids that tie different texts together.
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(i, texts[i % 2]) for i in range(10, 210)] + [(i, texts[2 + i % 2]) for i in range(300, 306)]
+    rows += [(900, texts[1]), (900, texts[3]), (301, None), (5, None), (None, texts[0])]
+    found = duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    component = {0: 10, 1: 11, 2: 300, 3: 11}
+    for row in found:
+        texts_of = [texts.index(t) for i, t in rows if i == row["doc_id"] and t]
+        assert row["component_id"] == (component[texts_of[0]] if texts_of and row["doc_id"] else row["doc_id"])
+
+
 def test_near_duplicates_from_a_lower_limit_on(spark):
     rows = []
     for base in range(60):
@@ -202,6 +216,8 @@ def test_chat_round_trip(spark):
         own = [r for r in rows if r[0] == conv_id]
         assert [tuple(t) for t in found[conv_id]["turns"]] == [(r[2] or "", r[3] or "") for r in own]
         assert found[conv_id]["learned"] == "".join(r[3] for r in own if r[2] == "assistant")
+    alone = spark.createDataFrame([(None, 0, "user", "one")] * 2 + [(None, 1, "user", "two")], "conv_id long, turn long, role string, text string")
+    assert sorted(r["n_turns"] for r in chat.format_conversations(alone).collect()) == [1, 1, 1]
     assert {i: r["valid"] for i, r in found.items()} == {1: True, 2: False, 3: False, 4: False, None: False}
     assert chat.format_conversations(out.limit(0).selectExpr("conv_id", "0 as turn", "'' as role", "'' as text")).count() == 0
 
@@ -245,18 +261,33 @@ def test_neighbours_equal_a_full_search(spark):
     vectors[100:160] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, [0.0] * 8), (902, [float("nan")] * 8), (903, [1.0, 2.0]), (904, [None] + [1.0] * 7), (None, [1.0] * 8)]
-    found = nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5, reach=None).collect()
+    found = nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=5, exact=True).collect()
     for query in range(0, 300, 20):
         scores = vectors @ vectors[query]
         best = sorted((i for i in range(300) if i != query), key=lambda i: (-round(scores[i], 9), i))[:5]
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_curves_find_neighbours_that_lie_together_and_miss_none_when_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH", 60)
+    rng = np.random.default_rng(5)
+    spread = rng.normal(size=(600, 16))
+    together = np.repeat(rng.normal(size=(30, 16)), 20, axis=0) + rng.normal(size=(600, 16)) * 0.05
+    for vectors, least in ((together / np.linalg.norm(together, axis=1, keepdims=True), 0.9), (spread, 0)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        wanted = {(q, int(i)) for q in range(0, 600, 20) for i in np.argsort(-scores[q])[:10]}
+        near, exact = ({(r["query_id"], r["vec_id"]) for r in nearest(table, F.col("vec_id") % 20 == 0, k=10, exact=e).collect()} for e in (False, True))
+        assert len(near & wanted) >= least * len(wanted)
+        assert exact == wanted
+
+
 def test_neighbours_count_repeated_rows_once(spark):
     vectors = np.random.default_rng(3).normal(size=(60, 8))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [rows[0]] * 2 + rows[1:30] * 8 + [(40, vectors[0].tolist()), (40, (vectors[0] * 2).tolist())]
-    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=20, reach=None).collect()
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=20, exact=True).collect()
     for query in (0, 20, 40):
         scores = defaultdict(lambda: -np.inf)
         for _, wanted in {(i, tuple(v)) for i, v in rows if i == query}:
