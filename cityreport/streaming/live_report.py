@@ -1,18 +1,20 @@
 """The city report from facts that arrive as streams, without reading earlier facts again.
 
-One streaming query reads all five fact tables and keeps sums of them in Spark's state
-store, under ``<store>``. Each report reads those sums as a table, as the last
-finished micro-batch left them, and looks up bikes, plans and cities as they are now:
+One streaming query reads all five fact tables and stores sums of each micro-batch as a
+Parquet table under ``<store>/sums``. Each report adds up those sums, as the last finished
+micro-batch left them, and looks up bikes, plans and cities as they are now:
 
 * rides are summed per day and bike, so that a bike that moves takes its rides along;
 * riders, their riding days, unpaid rides and payments are kept by their keys, so that
   either may come first.
 
-All sums come from the same micro-batch and are saved with the streams' positions, so a stop
-loses and repeats nothing. Spark itself removes versions of the state that are no longer
-needed (``spark.sql.streaming.minBatchesToRetain``), so the number of files doesn't grow with the
-number of batches. The state grows with riding days and payments; on a cluster keep it
-in RocksDB (``spark.sql.streaming.stateStore.providerClass``) rather than in memory.
+A batch counts once Spark has noted it as finished in ``<store>/commits``. A batch repeated after a
+stop replaces its own folder, so a stop loses and repeats nothing.
+
+Before every MERGED_AT_ONCE-th batch, all sums so far are merged into one table. Folders are used
+again in turn, each only after MERGED_AT_ONCE further batches have passed without it being needed.
+So the number of files doesn't grow with the number of batches, and a reader that
+has begun on a folder has that long to finish.
 """
 
 from __future__ import annotations
@@ -24,23 +26,18 @@ from cityreport.config import UNPAID_RIDE, ReportConfig, RunClock
 from cityreport.functions.time import date_of, epoch_day
 from cityreport.plans import measures as m
 from cityreport.plans import report as r
+from cityreport.sources.report_store import Folders
 from cityreport.sources.schemas import TOTAL
 from cityreport.sources.tables import Tables
-from cityreport.streaming.daily_totals import read_table_stream
+from cityreport.streaming.daily_totals import MERGED_AT_ONCE, read_table_stream
 
 # What a sum belongs to. The subject is a bike, city or plan, whichever the series needs.
 KEYS = {"series": "string", "day": "date", "subject_id": "bigint", "user_id": "bigint", "ride_id": "bigint"}
 VALUES = {"amount": "decimal(18,2)", "discount": "decimal(18,2)", "duration_s": "bigint"}
 
-# The state of the sums in `sums_of_facts`, in their order. Spark keeps a flag beside each decimal sum: no value yet.
-STATE = {
-    "facts": "bigint", "priced": "bigint", "amount": "decimal(28,2)", "no_amount": "boolean",
-    "discount": "decimal(28,2)", "no_discount": "boolean", "duration_s": "bigint",
-}
-
-
-def _struct_type(fields: dict[str, str]) -> str:
-    return "struct<" + ",".join(f"{name}:{kind}" for name, kind in fields.items()) + ">"
+SUMS = {"facts": "bigint", "priced": "bigint", "amount": "decimal(38,2)", "discount": "decimal(38,2)", "duration_s": "bigint"}
+# A batch's sums have at most this many rows for one key.
+SPREAD = 64
 
 
 def _entry(series: str, only: Column | None = None, **columns: Column | str) -> Column:
@@ -54,15 +51,14 @@ def _entries(facts: DataFrame, *entries: Column) -> DataFrame:
     return facts.select(F.inline(F.array_compact(F.array(*entries))))
 
 
-def sums_of_facts(
+def entries_of_facts(
     rides: DataFrame, trades: DataFrame, plan_purchases: DataFrame, riders: DataFrame, ride_payments: DataFrame
 ) -> DataFrame:
-    """All that the report needs of the facts, as sums that later facts can be added to."""
+    """What each fact adds to the sums that the report needs."""
     started, traded = epoch_day("start_epoch"), date_of("traded_at")
     of_rides = _entries(
         m.valid_rides(rides),
-        _entry("rides", day=started, subject_id="bike_id", amount="amount", discount="discount", duration_s="duration_s"),
-        _entry("riding_days", F.col("user_id").isNotNull(), day=started, user_id="user_id", amount="amount"),
+        _entry("rides", day=started, subject_id="bike_id", user_id="user_id", amount="amount", discount="discount", duration_s="duration_s"),
         _entry("unpaid", F.col("status") == UNPAID_RIDE, subject_id="bike_id", user_id="user_id", ride_id="ride_id"),
     )
     subscription = (F.col("trade_type") == m.SUBSCRIPTION_SALE) & (F.col("status") == m.TRADE_SUCCESS)
@@ -80,27 +76,73 @@ def sums_of_facts(
     entries = of_rides
     for part in parts:
         entries = entries.unionByName(part)
-    return entries.groupBy(*KEYS).agg(
+    return entries
+
+
+def sums_of_entries(entries: DataFrame) -> DataFrame:
+    """The entries' sums, with up to SPREAD rows for a key without a user, as one day may have very many trades.
+
+    Most keys have few entries, so that sums made before the shuffle would only fill the memory.
+    """
+    part = F.when(F.col("user_id").isNull(), F.pmod(F.xxhash64(*VALUES), F.lit(SPREAD))).alias("part")
+    spread = entries.select("*", part).repartition(*KEYS, "part")
+    return _typed(spread.groupBy(*KEYS, "part").agg(
         F.count(F.lit(1)).alias("facts"), F.count("amount").alias("priced"), F.sum("amount").alias("amount"),
         F.sum("discount").alias("discount"), F.sum("duration_s").alias("duration_s"),
-    )
+    ))
+
+
+def _typed(sums: DataFrame) -> DataFrame:
+    return sums.select(*[F.col(name).cast(kind).alias(name) for name, kind in (KEYS | SUMS).items()])
+
+
+def _write(sums: DataFrame, folder: str) -> None:
+    """Write sums by series, in place of all that the folder held."""
+    sums.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("series").parquet(folder)
+
+
+def _batch_folder(store: str, batch: int) -> str:
+    return f"{store}/sums/part=batch-{batch % (2 * MERGED_AT_ONCE)}"
+
+
+def _merged_folder(store: str, merges: int) -> str:
+    return f"{store}/sums/part=merged-{merges % 2}"
+
+
+def _read(spark: SparkSession, store: str, last: int) -> DataFrame:
+    """The sums of all batches up to `last`; a key has a row for each table that holds it."""
+    merges = last // MERGED_AT_ONCE
+    folders = [_batch_folder(store, n) for n in range(merges * MERGED_AT_ONCE, last + 1)]
+    if merges:
+        folders.append(_merged_folder(store, merges))
+    schema = ",".join(f"{name} {kind}" for name, kind in (KEYS | SUMS).items())
+    return _typed(spark.read.schema(schema).option("basePath", f"{store}/sums").parquet(*folders))
 
 
 def take_in(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None) -> None:
     """Add all facts that have arrived since the last call to the sums in ``store``."""
+
+    def add(entries: DataFrame, batch: int) -> None:
+        # The stream's own session; sums take about ten times as much memory as shuffled entries.
+        entries.sparkSession.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
+        if batch and batch % MERGED_AT_ONCE == 0:
+            # All earlier batches are finished. Readers turn to the merged sums once this batch is, too.
+            earlier = _read(entries.sparkSession, store, batch - 1).groupBy(*KEYS).agg(*[F.sum(name).alias(name) for name in SUMS])
+            _write(_typed(earlier), _merged_folder(store, batch // MERGED_AT_ONCE))
+        _write(sums_of_entries(entries), _batch_folder(store, batch))
+
     names = ("rides", "trades", "plan_purchases", "riders", "ride_payments")
-    sums = sums_of_facts(*[read_table_stream(spark, source, name, max_files_per_trigger) for name in names])
-    # The sums stay in the state store; nothing is written beside it.
-    writer = sums.writeStream.format("noop").outputMode("update").option("checkpointLocation", store)
+    entries = entries_of_facts(*[read_table_stream(spark, source, name, max_files_per_trigger) for name in names])
+    writer = entries.writeStream.foreachBatch(add).option("checkpointLocation", store)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def stored_sums(spark: SparkSession, store: str) -> DataFrame:
-    """The sums as the last finished micro-batch left them."""
-    state = spark.read.format("statestore").load(store)
-    named = state.select(F.col("key").cast(_struct_type(KEYS)).alias("k"), F.col("value").cast(_struct_type(STATE)).alias("v"))
-    amount, discount = (F.when(~F.col(f"v.no_{name}"), F.col(f"v.{name}")).alias(name) for name in ("amount", "discount"))
-    return named.select("k.*", "v.facts", "v.priced", amount, discount, "v.duration_s")
+    """The sums as the last finished micro-batch left them; a key may have several rows, which add up."""
+    finished = [int(name) for name in Folders(spark, f"{store}/commits").names("", "") if name.isdigit()]
+    if not finished:
+        return spark.createDataFrame([], ",".join(f"{name} {kind}" for name, kind in (KEYS | SUMS).items()))
+    return _read(spark, store, max(finished))
 
 
 def series_of_sums(sums: DataFrame, tables: Tables, clock: RunClock, config: ReportConfig) -> list[DataFrame]:
@@ -116,7 +158,7 @@ def series_of_sums(sums: DataFrame, tables: Tables, clock: RunClock, config: Rep
         F.sum("discount").cast(TOTAL).alias("bonus"),
         (F.sum("duration_s") / F.lit(60)).alias("minutes"),
     )
-    subscriptions = of("subscriptions").select("day", F.col("amount").cast(TOTAL).alias("day_total"))
+    subscriptions = of("subscriptions").groupBy("day").agg(F.sum("amount").cast(TOTAL).alias("day_total"))
     priced = of("plans").withColumnRenamed("subject_id", "plan_id").join(tables.plans.select("plan_id", "price"), "plan_id", "left")
     plans = priced.groupBy("day").agg(F.sum(F.col("price") * F.col("facts")).cast(TOTAL).alias("day_total"))
 
@@ -129,7 +171,7 @@ def series_of_sums(sums: DataFrame, tables: Tables, clock: RunClock, config: Rep
     riders = of("riders").select("day", F.col("subject_id").alias("city_id"), "user_id", "facts")
     new = riders.groupBy("day", "city_id").agg(F.sum("facts").alias("new_users"), F.lit(1).alias("registration_row"))
     today = F.col("day") == F.lit(clock.day)
-    rode = of("riding_days").where(today).select("day", "user_id", "priced")
+    rode = of("rides").where(today).select("day", "user_id", "priced")
     activated = rode.join(riders.where(today), ["day", "user_id"]).groupBy("day", "city_id").agg(
         F.count_distinct("user_id").alias("activated_users"), F.sum(F.col("priced") * F.col("facts")).alias("activated_rides")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cityreport import jobs
 from cityreport.sources.report_store import new_table_path
+from cityreport.streaming import live_report
 
 FACTS = ("rides", "trades", "plan_purchases", "riders", "ride_payments")
 
@@ -56,6 +57,21 @@ def test_a_batch_that_was_not_finished_counts_once(spark, odd):
     assert _figures(jobs.city_report_live(spark, folder, store=store)) == want
 
 
+def test_sums_of_many_batches_fill_a_bounded_number_of_folders(spark, odd, monkeypatch):
+    monkeypatch.setattr(live_report, "MERGED_AT_ONCE", 2)
+    folder = tempfile.mkdtemp(prefix="cityreport-live-")
+    for name in ("bikes", "cities", "plans"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    for name in FACTS:
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(7).write.parquet(f"{folder}/{name}.parquet")
+    store = new_table_path(spark, "live-report")
+    got = jobs.city_report_live(spark, folder, store=store, max_files_per_trigger=1)
+    assert _figures(got) == _figures(jobs.city_daily_report(spark, folder))
+    path = store.removeprefix("file:")
+    assert len(os.listdir(f"{path}/commits")) >= 7
+    assert sorted(os.listdir(f"{path}/sums")) == [f"part=batch-{n}" for n in range(4)] + ["part=merged-0", "part=merged-1"]
+
+
 def test_tables_without_facts(spark, odd):
     folder = tempfile.mkdtemp(prefix="cityreport-live-")
     for name in ("bikes", "cities", "plans", *FACTS):
