@@ -6,6 +6,7 @@ import functools
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -85,32 +86,37 @@ class Aligner:
         # Each id as text with the sign that follows it: A ids of both kinds, then B ids of all three.
         digits_a, digits_b = (np.array([*map(str, range(len(t)))], object) for t in (self.bytes_a, self.bytes_b))
         self.written = np.concatenate([digits_a + ",", digits_a + "|", digits_b + ",", digits_b + ";", digits_b])
-        self.remembered: dict[str, list[int]] = {}
+        self.whole = {text: [i] for text, i in self.a.whole.items()}
+        self.known: dict[str, list[int]] = dict(self.whole)
+        self.a_spells = True
 
     def _ids_a(self, texts: Sequence[str]) -> list[list[int]]:
         """A ids of texts; pre-tokens of several tokens are encoded once and remembered."""
-        whole = self.a.whole
         split = [self.a.split(text) for text in texts]
-        if len(self.remembered) > REMEMBERED:
-            self.remembered.clear()
-        new = list({t for words in split for t in words if t not in whole and t not in self.remembered})
-        self.remembered.update(zip(new, self.a.encoded(new), strict=True))
-        return [[i for t in words for i in ((whole[t],) if t in whole else self.remembered[t])] for words in split]
+        if len(self.known) > REMEMBERED + len(self.whole):
+            self.known = dict(self.whole)
+        new = list(set().union(*split).difference(self.known))
+        ids = self.a.encoded(new)
+        # A text is spelled if all its pre-tokens are, so that only new ones need be compared.
+        self.a_spells = self.a_spells and b"".join(map(self.bytes_a.__getitem__, chain.from_iterable(ids))) == "".join(new).encode()
+        self.known.update(zip(new, ids, strict=True))
+        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
 
     def align(self, texts: Sequence[str]) -> Aligned:
         """Texts without characters, or whose tokens don't spell them, have no tokens."""
         spaced = [" " + text for text in texts]
         ids_a, ids_b = self._ids_a(spaced), self.b.encode(list(texts), num_threads=1)
+        compared = [(self.bytes_b, ids_b)] if self.a_spells else [(self.bytes_b, ids_b), (self.bytes_a, ids_a)]
         for n, text in enumerate(spaced):
             data = text.encode()
-            if len(text) == 1 or any(b"".join(map(table.__getitem__, ids)) != data for table, ids in ((self.bytes_a, ids_a[n]), (self.bytes_b, ids_b[n]))):
+            if len(text) == 1 or any(b"".join(map(table.__getitem__, ids[n])) != data for table, ids in compared):
                 ids_a[n], ids_b[n] = [], []
         n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.fromiter((i for one in ids for i in one), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
         # Texts lie one after another, so the last tokens of each always meet.
         met_a, met_b = lockstep(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
 
-        text_of = np.searchsorted(np.cumsum(n_a), met_a, "right")
+        text_of = np.repeat(np.arange(len(texts)), n_a)[met_a]
         code = (text_of * len(self.sizes_a) + a[met_a]) * len(self.sizes_b) + b[met_b]
         code, times = np.unique(code, return_counts=True)
         pair, pair_b = np.divmod(code, len(self.sizes_b))
@@ -127,8 +133,7 @@ class Aligner:
         as_b[ends_b[n_b > 0] - 1] += size_b  # nothing follows a text's last id
         # In a group, the A ids come before the B ids.
         out = np.empty(len(a) + len(b), np.int64)
-        group_a = np.searchsorted(met_a, np.arange(len(a)))
-        group_b = np.searchsorted(met_b, np.arange(len(b)))
+        group_a, group_b = (np.repeat(np.arange(len(met)), np.diff(met, prepend=-1)) for met in (met_a, met_b))
         out[np.arange(len(a)) + np.concatenate(([0], met_b + 1))[group_a]] = as_a
         if len(b):
             out[np.arange(len(b)) + met_a[group_b] + 1] = as_b

@@ -56,7 +56,7 @@ class BytePairs:
 
     def encoded(self, pre_tokens: Iterable[str]) -> list[list[int]]:
         """The ids of each pre-token."""
-        return [e.ids for e in self.tokenizer.encode_batch(list(pre_tokens), add_special_tokens=False)]
+        return [e.ids for e in self.tokenizer.encode_batch_fast(list(pre_tokens), add_special_tokens=False)]
 
     def _by_library(self, text: str) -> list[str]:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
