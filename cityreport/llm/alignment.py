@@ -10,6 +10,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from cityreport.llm.bytepairs import BytePairs, byte_pairs
 from cityreport.llm.skew import joined_by_count
 from cityreport.llm.storage import stored
 
-# A task aligns texts of about this many characters at once, in stretches of STRETCH bytes side by side.
-CHARS_AT_ONCE = 4 << 20
+# A task aligns texts of about this many bytes at once, in stretches of STRETCH bytes side by side.
+# Ids and pre-tokens take tens of times the memory of their text while it is aligned.
+BYTES_AT_ONCE = 1 << 20
 STRETCH = 1024
 # Ids of this many pre-tokens are remembered in each Python process.
 REMEMBERED = 200_000
@@ -86,11 +88,12 @@ class Aligner:
         # Each id as text with the sign that follows it: A ids of both kinds, then B ids of all three.
         digits_a, digits_b = (np.array([*map(str, range(len(t)))], object) for t in (self.bytes_a, self.bytes_b))
         self.written = np.concatenate([digits_a + ",", digits_a + "|", digits_b + ",", digits_b + ";", digits_b])
-        self.whole = {text: [i] for text, i in self.a.whole.items()}
-        self.known: dict[str, list[int]] = dict(self.whole)
+        # The ids of pre-tokens are kept as the bytes of 32-bit numbers, which take a fraction of a list's memory.
+        self.whole = {text: np.int32(i).tobytes() for text, i in self.a.whole.items()}
+        self.known: dict[str, bytes] = dict(self.whole)
         self.a_spells = True
 
-    def _ids_a(self, texts: Sequence[str]) -> list[list[int]]:
+    def _ids_a(self, texts: Sequence[str]) -> list[bytes]:
         """A ids of texts; pre-tokens of several tokens are encoded once and remembered."""
         split = [self.a.split(text) for text in texts]
         if len(self.known) > REMEMBERED + len(self.whole):
@@ -99,20 +102,22 @@ class Aligner:
         ids = self.a.encoded(new)
         # A text is spelled if all its pre-tokens are, so that only new ones need be compared.
         self.a_spells = self.a_spells and b"".join(map(self.bytes_a.__getitem__, chain.from_iterable(ids))) == "".join(new).encode()
-        self.known.update(zip(new, ids, strict=True))
-        return [list(chain.from_iterable(map(self.known.__getitem__, words))) for words in split]
+        self.known.update((word, np.array(some, np.int32).tobytes()) for word, some in zip(new, ids, strict=True))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def align(self, texts: Sequence[str]) -> Aligned:
         """Texts without characters, or whose tokens don't spell them, have no tokens."""
         spaced = [" " + text for text in texts]
         ids_a, ids_b = self._ids_a(spaced), self.b.encode(list(texts), num_threads=1)
-        compared = [(self.bytes_b, ids_b)] if self.a_spells else [(self.bytes_b, ids_b), (self.bytes_a, ids_a)]
         for n, text in enumerate(spaced):
             data = text.encode()
-            if len(text) == 1 or any(b"".join(map(table.__getitem__, ids[n])) != data for table, ids in compared):
-                ids_a[n], ids_b[n] = [], []
-        n_a, n_b = (np.array([*map(len, ids)], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((ids_a, n_a), (ids_b, n_b)))
+            spelled = b"".join(map(self.bytes_b.__getitem__, ids_b[n])) == data
+            if spelled and not self.a_spells:
+                spelled = b"".join(map(self.bytes_a.__getitem__, np.frombuffer(ids_a[n], np.int32).tolist())) == data
+            if len(text) == 1 or not spelled:
+                ids_a[n], ids_b[n] = b"", []
+        n_a, n_b = np.array([*map(len, ids_a)], np.int64) // 4, np.array([*map(len, ids_b)], np.int64)
+        a, b = np.frombuffer(b"".join(ids_a), np.int32), np.fromiter(chain.from_iterable(ids_b), np.int32, n_b.sum())
         # Texts lie one after another, so the last tokens of each always meet.
         met_a, met_b = lockstep(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
 
@@ -153,11 +158,11 @@ RESULTS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs
 
 def _align_batches(path_a: str, path_b: str, names: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def some_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The batch in slices of about CHARS_AT_ONCE characters."""
+        """The batch in slices of about BYTES_AT_ONCE bytes of text."""
         start, size = 0, 0
-        for n, text in enumerate(batch.column(batch.num_columns - 1)):
-            size += len(text.as_py() or "")
-            if size >= CHARS_AT_ONCE:
+        for n, length in enumerate(pc.binary_length(batch.column(batch.num_columns - 1)).to_pylist()):
+            size += length or 0
+            if size >= BYTES_AT_ONCE:
                 yield batch.slice(start, n + 1 - start)
                 start, size = n + 1, 0
         yield batch.slice(start)

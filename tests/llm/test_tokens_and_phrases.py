@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -187,3 +189,21 @@ def test_alignment_equals_a_plain_version(spark, odd_documents, no_documents, li
             assert (r["count_sum"], r["n_best"]) == (sum(counts[x] for x in links), sum(counts[x] == best[x[1]] for x in links))
     assert alignment.with_alignment(odd_documents, PATH_A, PATH_B).count() == 10
     assert alignment.with_link_counts(alignment.with_alignment(no_documents, PATH_A, PATH_B)).count() == 0
+
+
+def test_aligning_a_large_batch_takes_little_memory():
+    # Made-up words, most of them of several tokens.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aeionrst", k=9)) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "text": texts})
+    align = alignment._align_batches(PATH_A, PATH_B, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
+    list(align(iter([batch.slice(0, 1)])))  # loads the vocabularies
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in align(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 400
+    assert peak < 100e6, f"{peak / 1e6:.0f} MB for {sum(map(len, texts)) / 1e6:.0f} MB of text"
